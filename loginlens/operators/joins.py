@@ -1,0 +1,29 @@
+"""Joins against side tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Side tables up to this many rows are shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with a side table, broadcasting the side only when a
+    count proves it small; otherwise fall back to a shuffle join (adaptive
+    execution then splits skewed partitions).
+
+    The count runs one cheap job over the side table, never over ``big``.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
