@@ -62,7 +62,11 @@ def add_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     x = x.withColumns(
         {
             "_ip_zone": F.when(zoned, F.substr(text, F.locate("%", text) + 1)),
-            "_ip_parts0": F.split(F.when(zoned, F.substring_index(text, "%", 1)).otherwise(text), ":", -1),
+            # Only text that is not IPv4 and holds a colon takes the IPv6 path.
+            "_ip_parts0": F.when(
+                ~F.col("_ip_v4only") & text.contains(":"),
+                F.split(F.when(zoned, F.substring_index(text, "%", 1)).otherwise(text), ":", -1),
+            ),
         }
     )
     parts0 = F.col("_ip_parts0")

@@ -165,7 +165,10 @@ def classify_lines(
     )
     x = x.withColumn("line_status", status)
     ok = F.col("line_status") == PARSED
-    return x.select(
+    # The result comes out of a generator, so Catalyst cannot push later
+    # filters on line_status below it; pushing them would inline the staged
+    # parse expressions into one enormous predicate.
+    result = F.struct(
         "source_file",
         "line_number",
         F.when(ok, F.timestamp_micros("t")).alias("timestamp"),
@@ -181,6 +184,7 @@ def classify_lines(
         "line_status",
         F.when(ok, F.col("t")).alias("t"),
     )
+    return x.select(F.inline(F.array(result)))
 
 
 def events_of(classified: DataFrame) -> DataFrame:
