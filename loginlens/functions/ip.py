@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.operators.fence import fence
+
 _OCTET = r"(0|[1-9][0-9]{0,2})"
 _IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 _HEXTET = r"^[0-9a-fA-F]{1,4}$"
@@ -188,4 +190,4 @@ def add_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     v6 = F.when(zoned, F.concat(body, F.lit("%"), zone)).otherwise(body)
     result = F.when(F.col("_ip_v4only"), text).when(v6_ok, v6)
     temp = [c for c in x.columns if c.startswith("_ip_")]
-    return x.withColumn(out, result).drop(*temp)
+    return fence(x.withColumn(out, result).drop(*temp), [out])

@@ -29,6 +29,7 @@ from loginlens.functions.sshd import (
     add_event_time,
     strip_terminators,
 )
+from loginlens.operators.fence import fence
 from loginlens.operators.joins import join_small
 
 EVENT_COLUMNS = [
@@ -165,26 +166,22 @@ def classify_lines(
     )
     x = x.withColumn("line_status", status)
     ok = F.col("line_status") == PARSED
-    # The result comes out of a generator, so Catalyst cannot push later
-    # filters on line_status below it; pushing them would inline the staged
-    # parse expressions into one enormous predicate.
-    result = F.struct(
-        "source_file",
-        "line_number",
-        F.when(ok, F.timestamp_micros("t")).alias("timestamp"),
-        F.when(ok, F.col("utc_offset_minutes")).alias("utc_offset_minutes"),
-        F.when(ok, F.col("hostname")).alias("hostname"),
-        F.when(ok, F.col("username")).alias("username"),
-        F.when(ok, F.col("source_ip")).alias("source_ip"),
-        F.when(ok, F.col("source_port")).alias("source_port"),
-        F.when(ok, outcome(F.col("_action"))).alias("status"),
-        F.when(ok, auth_method(F.col("_action"))).alias("auth_method"),
-        F.when(ok, line).alias("raw"),
-        line.alias("line"),
-        "line_status",
-        F.when(ok, F.col("t")).alias("t"),
-    )
-    return x.select(F.inline(F.array(result)))
+    derived = {
+        "timestamp": F.when(ok, F.timestamp_micros("t")),
+        "utc_offset_minutes": F.when(ok, F.col("utc_offset_minutes")),
+        "hostname": F.when(ok, F.col("hostname")),
+        "username": F.when(ok, F.col("username")),
+        "source_ip": F.when(ok, F.col("source_ip")),
+        "source_port": F.when(ok, F.col("source_port")),
+        "status": F.when(ok, outcome(F.col("_action"))),
+        "auth_method": F.when(ok, auth_method(F.col("_action"))),
+        "raw": F.when(ok, line),
+        "line_status": F.col("line_status"),
+        "t": F.when(ok, F.col("t")),
+    }
+    out = x.select("source_file", "line_number", "line", *[e.alias(n) for n, e in derived.items()])
+    out = fence(out, list(derived))
+    return out.select(*EVENT_COLUMNS, "line", "line_status", "t")
 
 
 def events_of(classified: DataFrame) -> DataFrame:
