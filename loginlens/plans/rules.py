@@ -309,6 +309,13 @@ def success_after_failures_hits(
     """Raw SSH-SAF-003 hits (before annotation)."""
     w = settings.success_window_us
     matches = first_qualifying_success(events, w, settings.success_failure_threshold)
+    return success_hits_for(events, matches, settings)
+
+
+def success_hits_for(events: DataFrame, matches: DataFrame, settings: DetectionSettings) -> DataFrame:
+    """SSH-SAF-003 hits for chosen successes (one row per identity with
+    ``s_t, s_file, s_line, recent_failures, s_offset``)."""
+    w = settings.success_window_us
     members = success_members(events, matches, w)
     first = F.min(F.struct("t", *SEQ, "utc_offset_minutes"))
     summary = members.groupBy(*IDENTITY).agg(first.alias("_first"))
