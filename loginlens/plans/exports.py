@@ -134,3 +134,29 @@ def triage_rows(ranked: DataFrame) -> DataFrame:
         "event_count",
         "title",
     )
+
+
+def rendered_lines(events: DataFrame) -> DataFrame:
+    """Each event rendered back as the sshd line the ingestion job accepts:
+    ``{time} {host} sshd[{line_number}]: {action} for {user} from {ip} port
+    {port} ssh2``, the time in the event's own offset."""
+    action = F.when(F.col("status") == "failure", F.lit("Failed password")).otherwise(
+        F.concat(F.lit("Accepted "), F.col("auth_method"))
+    )
+    line = F.concat(
+        iso_text(F.unix_micros("timestamp"), F.col("utc_offset_minutes")),
+        F.lit(" "),
+        F.col("hostname"),
+        F.lit(" sshd["),
+        F.col("line_number").cast("string"),
+        F.lit("]: "),
+        action,
+        F.lit(" for "),
+        F.col("username"),
+        F.lit(" from "),
+        F.col("source_ip"),
+        F.lit(" port "),
+        F.col("source_port").cast("string"),
+        F.lit(" ssh2"),
+    )
+    return events.select("source_file", "line_number", line.alias("line"))
