@@ -32,13 +32,15 @@ def is_failure(status: Column | None = None) -> Column:
     return F.coalesce(status == F.lit("failure"), F.lit(False))
 
 
-def prepare_events(events: DataFrame) -> DataFrame:
-    """Deduplicated events with ``t`` and ``is_failure`` columns."""
-    return with_instant(dedupe_events(events)).withColumn("is_failure", is_failure())
+def prepare_events(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Events with ``t`` and ``is_failure`` columns, deduplicated on ``seq``
+    unless the caller knows them unique (as the ingestion job's output is)."""
+    events = dedupe_events(events) if dedupe else events
+    return with_instant(events).withColumn("is_failure", is_failure())
 
 
 def failures(events: DataFrame) -> DataFrame:
-    """The failed logins of prepared events (W1's selection)."""
+    """The failed logins of prepared events."""
     return events.filter(F.col("is_failure"))
 
 

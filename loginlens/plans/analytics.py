@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.events import SEQ, dedupe_events, prepare_events, with_instant
+from loginlens.operators.events import SEQ, dedupe_events, with_instant
+from loginlens.operators.ordering import dense_positions
 from loginlens.plans import rules
 from loginlens.plans.detection import load_events
 from loginlens.sources.tables import read_auth_events
@@ -52,7 +53,7 @@ def top_sources(events: DataFrame, k: int = 20) -> DataFrame:
 
 def top_failing_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty sources with the most failed logins."""
-    return top_sources(load_events(spark, base_dir), 20)
+    return top_sources(load_events(spark, base_dir, reuse=False), 20)
 
 
 def source_activity(events: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def source_activity(events: DataFrame) -> DataFrame:
 
 def source_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: failures, successes, accounts, hosts, first/last activity."""
-    return source_activity(load_events(spark, base_dir))
+    return source_activity(load_events(spark, base_dir, reuse=False))
 
 
 def account_summary(events: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def account_summary(events: DataFrame) -> DataFrame:
 
 def targeted_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per exact account name: attacks, sources, hosts and logins."""
-    return account_summary(load_events(spark, base_dir))
+    return account_summary(load_events(spark, base_dir, reuse=False))
 
 
 def host_exposure(events: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def hourly_outcomes(events: DataFrame) -> DataFrame:
 
 def hourly_auth_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed and successful logins per host and UTC hour."""
-    return hourly_outcomes(load_events(spark, base_dir))
+    return hourly_outcomes(load_events(spark, base_dir, reuse=False))
 
 
 def delivery_delays(events: DataFrame) -> DataFrame:
@@ -170,8 +171,6 @@ def dedupe_delivered_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_time_sources(events: DataFrame) -> DataFrame:
     """Each account's first success from every source new to it (the
     account's very first success is its baseline and is not reported)."""
-    from loginlens.operators.ordering import dense_positions
-
     firsts = (
         events.filter(~_fail())
         .groupBy("username", "source_ip")
@@ -196,8 +195,5 @@ def first_time_sources(events: DataFrame) -> DataFrame:
 
 def first_time_source_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     """First successful login of each account from each new source address."""
-    return first_time_sources(load_events(spark, base_dir))
-
+    return first_time_sources(load_events(spark, base_dir, reuse=False))
 
-def prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_events(read_auth_events(spark, base_dir))

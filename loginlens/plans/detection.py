@@ -13,6 +13,7 @@ from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
 from loginlens.operators.events import IDENTITY, SEQ, prepare_events
 from loginlens.operators.ordering import dense_positions
 from loginlens.plans import rules
+from loginlens.session import ensure_context_checkpoint_dir
 from loginlens.sources.tables import read_auth_events
 
 ALERT_OUTPUT = [
@@ -31,9 +32,19 @@ ALERT_OUTPUT = [
 RANK_OUTPUT = ["alert_rank", "rule_id", "severity", "source_ip", "username", "first_seen", "event_count"]
 
 
-def load_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared, deduplicated login events of a table folder."""
-    return prepare_events(read_auth_events(spark, base_dir))
+def load_events(spark: SparkSession, base_dir: str, reuse: bool = True) -> DataFrame:
+    """Prepared, deduplicated login events of a table folder.
+
+    With ``reuse`` (for jobs whose plan reads the events in many branches)
+    the deduplicated events are checkpointed once to the shared checkpoint
+    folder, so the deduplication shuffle runs once instead of per branch and
+    the lineage is cut.
+    """
+    events = prepare_events(read_auth_events(spark, base_dir))
+    if not reuse:
+        return events
+    ensure_context_checkpoint_dir(spark)
+    return events.checkpoint(eager=True)
 
 
 def _alerts_of(hits: DataFrame) -> DataFrame:
@@ -93,13 +104,13 @@ def annotate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failures_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: failures, the seq of its first failure, first/last failure time."""
-    return rules.failures_by_source(load_events(spark, base_dir))
+    return rules.failures_by_source(load_events(spark, base_dir, reuse=False))
 
 
 def sliding_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each failure with its source's failure count in the trailing 5 minutes."""
     counted = rules.sliding_failure_counts(
-        load_events(spark, base_dir), DEFAULT_SETTINGS.brute_force_window_us
+        load_events(spark, base_dir, reuse=False), DEFAULT_SETTINGS.brute_force_window_us
     )
     return counted.select(
         *SEQ, "source_ip", F.timestamp_micros("t").alias("timestamp"), "window_count"
@@ -109,7 +120,7 @@ def sliding_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def sliding_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each failure with its source's exact distinct usernames in the trailing 10 minutes."""
     counted = rules.sliding_distinct_users(
-        load_events(spark, base_dir), DEFAULT_SETTINGS.spray_window_us
+        load_events(spark, base_dir, reuse=False), DEFAULT_SETTINGS.spray_window_us
     )
     return counted.select(
         *SEQ, "source_ip", F.timestamp_micros("t").alias("timestamp"), "distinct_users", "window_count"
@@ -153,7 +164,7 @@ def window_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookback_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each success with its identity's failures in the 10 minutes before it."""
-    found = rules.lookback_failures(load_events(spark, base_dir), DEFAULT_SETTINGS.success_window_us)
+    found = rules.lookback_failures(load_events(spark, base_dir, reuse=False), DEFAULT_SETTINGS.success_window_us)
     return found.select(
         *SEQ, *IDENTITY, F.timestamp_micros("t").alias("timestamp"), "recent_failures"
     )
@@ -162,7 +173,7 @@ def lookback_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_match_per_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each identity's first success with at least three recent failures."""
     matches = rules.first_qualifying_success(
-        load_events(spark, base_dir),
+        load_events(spark, base_dir, reuse=False),
         DEFAULT_SETTINGS.success_window_us,
         DEFAULT_SETTINGS.success_failure_threshold,
     )

@@ -54,7 +54,7 @@ def distributed_attacks(events: DataFrame, min_sources: int = 10, window_minutes
 
 def detect_distributed_attack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts hit from at least ten sources within ten minutes."""
-    return distributed_attacks(load_events(spark, base_dir))
+    return distributed_attacks(load_events(spark, base_dir, reuse=False))
 
 
 def low_and_slow(events: DataFrame, threshold: int, window_minutes: int) -> DataFrame:

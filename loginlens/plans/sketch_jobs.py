@@ -17,13 +17,13 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_distinct_users_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct accounts tried per failing source."""
-    return approx_distinct(failures(load_events(spark, base_dir)), ["source_ip"], "username", "approx_users")
+    return approx_distinct(failures(load_events(spark, base_dir, reuse=False)), ["source_ip"], "username", "approx_users")
 
 
 def approx_top_failing_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sources with at least 1% of all failures, counts within 0.1% of all failures."""
     return heavy_hitters(
-        failures(load_events(spark, base_dir)), "source_ip", phi=0.01, epsilon=0.001, out="est_failures"
+        failures(load_events(spark, base_dir, reuse=False)), "source_ip", phi=0.01, epsilon=0.001, out="est_failures"
     )
 
 
