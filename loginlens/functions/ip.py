@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 
 from loginlens.operators.fence import fence
 
-_OCTET = r"(0|[1-9][0-9]{0,2})"
-_IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+# One decimal octet 0..255 without leading zeros.
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 _HEXTET = r"^[0-9a-fA-F]{1,4}$"
 
 
 def is_ipv4(text: Column) -> Column:
     """True when ``text`` is a valid dotted-quad IPv4 address."""
-    octets = F.split(text, r"\.", -1)
-    in_range = F.forall(octets, lambda o: o.try_cast("int") <= 255)
-    return F.coalesce(text.rlike(_IPV4_SHAPE) & in_range, F.lit(False))
+    return F.coalesce(text.rlike(_IPV4), F.lit(False))
 
 
 def _ipv4_int(text: Column) -> Column:

@@ -20,27 +20,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's regular expressions see it.
-_WS_CHARS = (
-    r"\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-WS = f"[{_WS_CHARS}]"
-NON_WS = f"[^{_WS_CHARS}]"
+# Unicode white space as Python's regular expressions see it: the ASCII
+# controls \t \n \v \f \r and U+001C..U+001F, U+0085, and every space,
+# line and paragraph separator.
+_WS_UNICODE = r"\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}"
+# The same set restricted to ASCII, for the (common) all-ASCII lines; simple
+# ASCII classes make the regex several times faster.
+_WS_ASCII = r"\t\n\x0B\f\r\x1C-\x1F "
 
 ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?"
-SYSLOG_TIME = rf"[A-Z][a-z]{{2}}{WS}+[0-9]{{1,2}}{WS}+[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+AUTH_ACTIONS = ("Failed password", "Accepted password", "Accepted publickey")
 
-# (?d): only LF ends a line, as in Python, so "." also matches CR, U+0085, ...
-SSHD_RECORD = rf"(?d)^({ISO_TIME}|{SYSLOG_TIME}){WS}+({NON_WS}+){WS}+sshd(?:\[[0-9]+\])?:{WS}+(.+)$"
 
-AUTH_ACTIONS = ("Failed password", "Accepted password", "Accepted publickey")
-AUTH_ATTEMPT = (
-    rf"(?d)^({'|'.join(AUTH_ACTIONS)}) for (?:invalid user )?({NON_WS}+)"
-    rf" from ({NON_WS}+) port ([0-9]+)"
-)
+def _grammar(ws_chars: str) -> dict[str, str]:
+    ws, non_ws = f"[{ws_chars}]", f"[^{ws_chars}]"
+    syslog = rf"[A-Z][a-z]{{2}}{ws}+[0-9]{{1,2}}{ws}+[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+    return {
+        # (?d): only LF ends a line, as in Python, so "." also matches CR, U+0085, ...
+        "record": rf"(?d)^({ISO_TIME}|{syslog}){ws}++({non_ws}++){ws}++sshd(?:\[[0-9]++\])?:{ws}+(.+)$",
+        "attempt": (
+            rf"(?d)^({'|'.join(AUTH_ACTIONS)}) for (?:invalid user )?({non_ws}+)"
+            rf" from ({non_ws}++) port ([0-9]++)"
+        ),
+        "syslog_parts": rf"^([A-Z][a-z]{{2}}){ws}+([0-9]{{1,2}}){ws}+([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})$",
+        "time_token": rf"(?d)^({ISO_TIME}|{syslog})",
+    }
+
+
+UNICODE = _grammar(_WS_UNICODE)
+ASCII = _grammar(_WS_ASCII)
+
+SSHD_RECORD = UNICODE["record"]
+AUTH_ATTEMPT = UNICODE["attempt"]
+TIME_TOKEN = UNICODE["time_token"]
+
+
+def is_ascii(text: Column) -> Column:
+    """True when every character is ASCII (one byte per character)."""
+    return F.length(text) == F.octet_length(text)
+
+
+def split_match(text: Column, pattern: str, groups: int) -> Column:
+    """The first ``groups`` capture groups of ``pattern`` in ``text`` as an
+    array, or null when it does not match, in one regex pass.
+
+    The match is replaced by its groups joined with LF, which a line can
+    never hold (lines are split on LF), then split again.
+    """
+    joined = "\n".join(f"${i}" for i in range(1, groups + 1)) + "\n"
+    replaced = F.regexp_replace(text, pattern, joined)
+    matched = ~text.contains("\n") & replaced.contains("\n")
+    return F.when(matched, F.slice(F.split(replaced, "\n", groups + 1), 1, groups))
+
+
+def split_grammar(text: Column, name: str, groups: int) -> Column:
+    """:func:`split_match` with the named grammar pattern, taking the fast
+    ASCII form of the pattern for all-ASCII text."""
+    return F.when(is_ascii(text), split_match(text, ASCII[name], groups)).otherwise(
+        split_match(text, UNICODE[name], groups)
+    )
 
-TIME_TOKEN = rf"(?d)^({ISO_TIME}|{SYSLOG_TIME})"
 
 # English month abbreviations, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -49,7 +88,6 @@ _ISO_PARTS = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
     r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_SYSLOG_PARTS = rf"^([A-Z][a-z]{{2}}){WS}+([0-9]{{1,2}}){WS}+([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})$"
 
 
 def strip_terminators(raw: Column) -> Column:
@@ -90,17 +128,20 @@ def add_event_time(
     and year 0 give null.  The local time minus the offset is the instant.
     """
     text = F.col(time_col)
-    iso = text.rlike(_ISO_PARTS)
-    sys_ = text.rlike(_SYSLOG_PARTS)
+    x = df.withColumns(
+        {"_tm_iso": split_match(text, _ISO_PARTS, 8), "_tm_sys": split_grammar(text, "syslog_parts", 5)}
+    )
+    iso_parts, sys_parts = F.col("_tm_iso"), F.col("_tm_sys")
+    iso, sys_ = iso_parts.isNotNull(), sys_parts.isNotNull()
 
     def iso_part(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_PARTS, i)
+        return iso_parts[i - 1]
 
     def sys_part(i: int) -> Column:
-        return F.regexp_extract(text, _SYSLOG_PARTS, i)
+        return sys_parts[i - 1]
 
     month_names = F.array(*[F.lit(m) for m in MONTHS])
-    x = df.withColumns(
+    x = x.withColumns(
         {
             "_tm_y": F.when(iso, iso_part(1).try_cast("int")).when(sys_, F.col(year_col).cast("int")),
             "_tm_m": F.when(iso, iso_part(2).try_cast("int")).when(

@@ -27,3 +27,15 @@ def join_small(
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy per-row work
+    when it arrives in fewer splits than the cluster has cores (a few large
+    files); inputs that already have enough splits are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.ip import add_canonical_ip
 from loginlens.functions.sshd import (
-    AUTH_ATTEMPT,
-    SSHD_RECORD,
     TIME_TOKEN,
     add_event_time,
+    split_grammar,
     strip_terminators,
 )
 from loginlens.operators.fence import fence
-from loginlens.operators.joins import join_small
+from loginlens.operators.joins import join_small, spread
 
 EVENT_COLUMNS = [
     "source_file",
@@ -71,26 +70,26 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 def sshd_records(lines: DataFrame) -> DataFrame:
     """Lines written by sshd, split into ``time_text``, ``hostname``, ``message``."""
     stripped = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
-    return stripped.filter(F.col("line").rlike(SSHD_RECORD)).select(
+    rec = stripped.withColumn("_rec", split_grammar(F.col("line"), "record", 3))
+    return rec.filter(F.col("_rec").isNotNull()).select(
         "source_file",
         "line_number",
-        F.regexp_extract("line", SSHD_RECORD, 1).alias("time_text"),
-        F.regexp_extract("line", SSHD_RECORD, 2).alias("hostname"),
-        F.regexp_extract("line", SSHD_RECORD, 3).alias("message"),
+        F.col("_rec")[0].alias("time_text"),
+        F.col("_rec")[1].alias("hostname"),
+        F.col("_rec")[2].alias("message"),
     )
 
 
 def auth_attempts(lines: DataFrame) -> DataFrame:
     """sshd login messages split into action, username, address and port text."""
-    records = sshd_records(lines)
-    msg = F.col("message")
-    return records.filter(msg.rlike(AUTH_ATTEMPT)).select(
+    att = sshd_records(lines).withColumn("_att", split_grammar(F.col("message"), "attempt", 4))
+    return att.filter(F.col("_att").isNotNull()).select(
         "source_file",
         "line_number",
-        F.regexp_extract(msg, AUTH_ATTEMPT, 1).alias("action"),
-        F.regexp_extract(msg, AUTH_ATTEMPT, 2).alias("username"),
-        F.regexp_extract(msg, AUTH_ATTEMPT, 3).alias("ip_text"),
-        F.regexp_extract(msg, AUTH_ATTEMPT, 4).alias("port_text"),
+        F.col("_att")[0].alias("action"),
+        F.col("_att")[1].alias("username"),
+        F.col("_att")[2].alias("ip_text"),
+        F.col("_att")[3].alias("port_text"),
     )
 
 
@@ -120,7 +119,7 @@ def classify_lines(
     ``t`` (epoch microseconds).  ``raw`` of an event is its stripped line.
     """
     year = default_year or dt.datetime.now(dt.timezone.utc).year
-    x = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
+    x = spread(lines).select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
     if manifest is not None:
         x = join_small(x, file_years(manifest, year), "source_file", "left")
         x = x.withColumn("_year", F.coalesce(F.col("_year"), F.lit(year)))
@@ -128,30 +127,29 @@ def classify_lines(
         x = x.withColumn("_year", F.lit(year))
 
     line = F.col("line")
+    x = x.withColumn("_rec", split_grammar(line, "record", 3))
+    rec = F.col("_rec")
     x = x.withColumns(
         {
-            "_is_sshd": line.rlike(SSHD_RECORD),
+            "_is_sshd": rec.isNotNull(),
+            "_time_text": rec[0],
+            "hostname": rec[1],
+            "_message": rec[2],
         }
     )
     sshd = F.col("_is_sshd")
+    x = x.withColumn("_att", split_grammar(F.col("_message"), "attempt", 4))
+    att = F.col("_att")
     x = x.withColumns(
         {
-            "_time_text": F.when(sshd, F.regexp_extract(line, SSHD_RECORD, 1)),
-            "hostname": F.when(sshd, F.regexp_extract(line, SSHD_RECORD, 2)),
-            "_message": F.when(sshd, F.regexp_extract(line, SSHD_RECORD, 3)),
+            "_is_auth": att.isNotNull(),
+            "_action": att[0],
+            "username": att[1],
+            "_ip_text": att[2],
+            "_port_text": att[3],
         }
     )
-    msg = F.col("_message")
-    x = x.withColumn("_is_auth", F.coalesce(msg.rlike(AUTH_ATTEMPT), F.lit(False)))
     auth = F.col("_is_auth")
-    x = x.withColumns(
-        {
-            "_action": F.when(auth, F.regexp_extract(msg, AUTH_ATTEMPT, 1)),
-            "username": F.when(auth, F.regexp_extract(msg, AUTH_ATTEMPT, 2)),
-            "_ip_text": F.when(auth, F.regexp_extract(msg, AUTH_ATTEMPT, 3)),
-            "_port_text": F.when(auth, F.regexp_extract(msg, AUTH_ATTEMPT, 4)),
-        }
-    )
     x = add_canonical_ip(x, "_ip_text", "source_ip")
     x = add_event_time(x, "_time_text", "_year", t_out="t", offset_out="utc_offset_minutes")
     x = x.withColumn("source_port", port_value(F.col("_port_text")))
