@@ -207,14 +207,23 @@ def summarize_members(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _source_hits(
-    events: DataFrame, peaks: DataFrame, window_us: int, rule_id: str, minutes: int, score: Column
+    events: DataFrame,
+    peaks: DataFrame,
+    window_us: int,
+    rule_id: str,
+    minutes: int,
+    score: Column,
+    order: DataFrame | None = None,
 ) -> DataFrame:
+    """Alert rows for chosen peaks; ``order`` (source_ip, tie_file,
+    tie_line) gives each source's first failure when it is known already."""
     summary = summarize_members(peak_members(events, peaks, window_us), ["source_ip"])
-    order = failures_by_source(events).select(
-        "source_ip",
-        F.col("first_failure_seq_file").alias("tie_file"),
-        F.col("first_failure_seq_line").alias("tie_line"),
-    )
+    if order is None:
+        order = failures_by_source(events).select(
+            "source_ip",
+            F.col("first_failure_seq_file").alias("tie_file"),
+            F.col("first_failure_seq_line").alias("tie_line"),
+        )
     username = F.col("username") if rule_id == BRUTE_FORCE else F.lit(None).cast("string")
     return (
         peaks.join(summary, "source_ip")

@@ -26,6 +26,7 @@ a crash neither loses nor repeats anything.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,8 @@ ALERT_SCHEMA = (
     "tie_t long, tie_file string, tie_line long, peak_end long, peak_score1 long, peak_score2 long"
 )
 
+FIRSTS_SCHEMA = "source_ip string, tie_file string, tie_line long"
+
 # Source rules keep one alert per (rule_id, source_ip); success after
 # failures one per (rule_id, hostnames, source_ip, username).
 
@@ -75,6 +78,7 @@ class AlertStore:
         self.settings = settings
         self.events_root = os.path.join(root, "events")
         self.alerts_root = os.path.join(root, "alerts")
+        self.firsts_root = os.path.join(root, "first_failures")
 
     # ------------------------------------------------------------- reading
 
@@ -116,13 +120,34 @@ class AlertStore:
         new = new.drop("t")
         storage.write_batch(new, self.events_root, batch_id, partition_by=["day"])
 
-        new_events = storage.read_batches(self.spark, self.events_root, EVENT_SCHEMA).filter(
-            F.col("batch") == batch_id
+        new_events = self._prepared(
+            storage.read_batches(self.spark, self.events_root, EVENT_SCHEMA).filter(F.col("batch") == batch_id)
         )
-        all_events = self.stored_events()
-        updates = self._updates(new_events, all_events)
+        bounds = new_events.agg(F.min("t"), F.max("t")).first()
+        if bounds[0] is None:
+            storage.write_batch(self.spark.createDataFrame([], ALERT_SCHEMA), self.alerts_root, batch_id)
+            return
+        firsts = new_events.filter(F.col("is_failure")).groupBy("source_ip").agg(
+            F.min(F.struct(*SEQ)).alias("_f")
+        ).select("source_ip", F.col("_f.source_file").alias("tie_file"), F.col("_f.line_number").alias("tie_line"))
+        storage.write_batch(firsts, self.firsts_root, batch_id)
+
+        # Only windows within the longest window of the new events can change.
+        span = max(self.settings.brute_force_window_us, self.settings.spray_window_us,
+                   self.settings.success_window_us)
+        lo = dt.date(1970, 1, 1) + dt.timedelta(days=(bounds[0] - span) // DAY_US)
+        hi = dt.date(1970, 1, 1) + dt.timedelta(days=(bounds[1] + span) // DAY_US)
+        recent = self._prepared(self.stored_events().filter(F.col("day").between(lo, hi)))
+        updates = self._updates(new_events, recent)
         storage.write_batch(updates.select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")]), self.alerts_root, batch_id)
 
+    def first_failures(self) -> DataFrame:
+        """Each source's first failure in input order, over all batches."""
+        rows = storage.read_batches(self.spark, self.firsts_root, FIRSTS_SCHEMA)
+        return rows.groupBy("source_ip").agg(F.min(F.struct("tie_file", "tie_line")).alias("_f")).select(
+            "source_ip", "_f.tie_file", "_f.tie_line"
+        )
+
     def _prepared(self, events: DataFrame) -> DataFrame:
         return with_instant(events).withColumn("is_failure", is_failure())
 
@@ -136,10 +161,10 @@ class AlertStore:
     def _context(self, rows: DataFrame, hull: DataFrame, keys: list[str]) -> DataFrame:
         return rows.join(hull, keys).filter((F.col("t") >= F.col("_from")) & (F.col("t") <= F.col("_to")))
 
-    def _updates(self, new_events: DataFrame, all_events: DataFrame) -> DataFrame:
+    def _updates(self, new: DataFrame, events: DataFrame) -> DataFrame:
+        """Alert rows changed by the ``new`` events; ``events`` are all stored
+        events in the days those changes can reach."""
         s = self.settings
-        new = self._prepared(new_events)
-        events = self._prepared(all_events)
         current = self.current_alerts()
         out = [
             self._source_rule(new, events, current, rules.BRUTE_FORCE, s.brute_force_window_us,
@@ -170,16 +195,20 @@ class AlertStore:
             F.col("peak_end").alias("t"),
             F.col("peak_score1").alias(score_cols[0]),
             F.col("peak_score2").alias(score_cols[1]),
+            F.lit(1).alias("_stale"),
         )
-        candidates = complete.select("source_ip", "t", *score_cols).unionByName(
+        candidates = complete.select("source_ip", "t", *score_cols, F.lit(0).alias("_stale")).unionByName(
             old.join(hull.select("source_ip"), "source_ip", "left_semi")
         )
-        peaks = peak_window(candidates, ["source_ip"], score_cols)
+        # On an exact tie the recomputed window wins; a stored peak that
+        # stays best is unchanged and needs no new row.
+        peaks = peak_window(candidates, ["source_ip"], score_cols, extra_cols=["_stale"])
         gate = "window_count" if rule_id == rules.BRUTE_FORCE else "distinct_users"
-        peaks = peaks.filter(F.col(gate) >= threshold)
+        peaks = peaks.filter((F.col(gate) >= threshold) & (F.col("_stale") == 0))
         hits = rules._source_hits(
             events, peaks, window_us, rule_id, minutes,
             F.col("event_count") if rule_id == rules.BRUTE_FORCE else F.size("unique_users").cast("long"),
+            order=self.first_failures(),
         )
         return hits.join(
             peaks.select(
@@ -215,8 +244,10 @@ class AlertStore:
         best = (
             fresh.unionByName(old)
             .groupBy(*IDENTITY)
-            # A success recomputed from this batch replaces its stored count.
+            # A success recomputed from this batch replaces its stored count;
+            # a stored alert that stays first is unchanged.
             .agg(F.min(F.struct("t", *SEQ, "_stale", "recent_failures", "utc_offset_minutes")).alias("_s"))
+            .filter(F.col("_s._stale") == 0)
             .select(
                 *IDENTITY,
                 F.col("_s.t").alias("s_t"),
