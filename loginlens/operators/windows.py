@@ -87,10 +87,13 @@ def trailing_count(
     out: str = "window_count",
     t_col: str = "t",
     bucket_us: int | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """For each row, the number of rows of its key in ``[t - W, t]``.
 
-    Rows at equal times all count, the row itself included.
+    Rows at equal times all count, the row itself included.  With
+    ``keep_bucket`` the home ``_bucket`` stays, and the result keeps its
+    ``(key, _bucket)`` partitioning for a later :func:`window_members`.
     """
     bucket_us = bucket_us or bucket_length(window_us)
     x = with_time_buckets(rows, window_us, bucket_us, t_col)
@@ -99,11 +102,8 @@ def trailing_count(
     before = F.count(F.lit(1)).over(
         spec.rangeBetween(Window.unboundedPreceding, -(window_us + 1))
     )
-    return (
-        x.withColumn(out, upto - F.coalesce(before, F.lit(0)))
-        .filter(F.col(HOME))
-        .drop(BUCKET, HOME)
-    )
+    result = x.withColumn(out, upto - F.coalesce(before, F.lit(0))).filter(F.col(HOME)).drop(HOME)
+    return result if keep_bucket else result.drop(BUCKET)
 
 
 def trailing_distinct_count(
@@ -115,6 +115,7 @@ def trailing_distinct_count(
     count_out: str = "window_count",
     t_col: str = "t",
     bucket_us: int | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """For each row, the exact number of distinct ``value_col`` values and of
     rows of its key in ``[t - W, t]``.
@@ -137,12 +138,13 @@ def trailing_distinct_count(
     )
     y = x.withColumn("_d", F.explode(deltas)).select("*", "_d.*").drop("_d", "_value_gone")
     spec = Window.partitionBy(*keys, BUCKET).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    return (
+    result = (
         y.withColumn(distinct_out, F.sum("_dv").over(spec).cast("long"))
         .withColumn(count_out, F.sum("_dc").over(spec).cast("long"))
         .filter(F.col("_real") & F.col(HOME))
-        .drop("_at", "_dv", "_dc", "_real", BUCKET, HOME)
+        .drop("_at", "_dv", "_dc", "_real", HOME)
     )
+    return result if keep_bucket else result.drop(BUCKET)
 
 
 def peak_window(
@@ -151,20 +153,23 @@ def peak_window(
     score_cols: Sequence[str],
     t_col: str = "t",
     extra_cols: Sequence[str] = (),
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Each key's best window end: highest scores (lexicographic), then the
     earliest ``t``.
 
-    Returns ``keys``, ``window_end`` (micros) and the score columns.  The
-    choice is an aggregation of ``min(struct(-scores..., t))``, which runs
-    partially before the shuffle and so is safe on a hot key.
+    Returns ``keys``, ``window_end`` (micros), the score columns and any
+    ``extra_aggs`` computed in the same pass.  The choice is an aggregation
+    of ``min(struct(-scores..., t))``, which runs partially before the
+    shuffle and so is safe on a hot key.
     """
     parts = [(-F.col(c)).alias(c) for c in score_cols] + [F.col(t_col).alias("window_end")]
     parts += [F.col(c) for c in extra_cols]
-    best = scored.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"))
+    best = scored.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"), *extra_aggs)
     out = [F.col(k) for k in keys] + [F.col("_best.window_end").alias("window_end")]
     out += [(-F.col(f"_best.{c}")).alias(c) for c in score_cols]
     out += [F.col(f"_best.{c}").alias(c) for c in extra_cols]
+    out += [c for c in best.columns if c not in set(keys) | {"_best"}]
     return best.select(*out)
 
 
@@ -190,7 +195,9 @@ def window_members(
     first = bucket_of(end - F.lit(window_us), bucket_us)
     last = bucket_of(end, bucket_us)
     w = windows.withColumn(BUCKET, F.explode(F.sequence(first, last)))
-    r = rows.withColumn(BUCKET, bucket_of(F.col(t_col), bucket_us))
+    # Rows that come out of a bucketed window pass already carry their home
+    # bucket and its partitioning, so only the windows are shuffled.
+    r = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, bucket_of(F.col(t_col), bucket_us))
     joined = r.join(w, on=[*keys, BUCKET], how="inner")
     return joined.filter(
         (F.col(t_col) >= end - F.lit(window_us)) & (F.col(t_col) <= end)
@@ -229,6 +236,7 @@ def lookback_count(
     order_cols: Sequence[str],
     t_col: str = "t",
     bucket_us: int | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """For each row, the number of earlier ``counted`` rows of its key within
     ``W`` before it.
@@ -248,8 +256,5 @@ def lookback_count(
         .orderBy(t_col)
         .rangeBetween(Window.unboundedPreceding, -(window_us + 1))
     )
-    return (
-        x.withColumn(out, F.coalesce(upto, F.lit(0)) - F.coalesce(old, F.lit(0)))
-        .filter(F.col(HOME))
-        .drop(BUCKET, HOME)
-    )
+    result = x.withColumn(out, F.coalesce(upto, F.lit(0)) - F.coalesce(old, F.lit(0))).filter(F.col(HOME)).drop(HOME)
+    return result if keep_bucket else result.drop(BUCKET)

@@ -16,7 +16,7 @@ DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
@@ -206,6 +206,63 @@ def summarize_members(members: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def evidence_lines(members: DataFrame, events: DataFrame, keys: list[str], k: int = EVIDENCE_LIMIT) -> DataFrame:
+    """The raw text of each group's first ``k`` members in ``(t, seq)`` order.
+
+    Members are narrow rows; only the chosen ``k`` per group are joined back
+    to the events for their text (adaptive execution broadcasts them when
+    they are few, so the events are scanned without a shuffle).
+    """
+    spec = Window.partitionBy(*keys).orderBy("t", *SEQ)
+    top = members.withColumn("_rn", F.row_number().over(spec)).filter(F.col("_rn") <= k)
+    with_raw = top.select(*keys, *SEQ, "_rn").join(events.select(*SEQ, "raw"), SEQ)
+    return with_raw.groupBy(*keys).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("_rn", "raw"))), lambda s: s["raw"]
+        ).alias("evidence")
+    )
+
+
+def member_summary(members: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`summarize_members` for narrow members (no raw text), fetching
+    the evidence text for the first ten only."""
+    first = F.min(F.struct("t", *SEQ, "utc_offset_minutes"))
+    last = F.max(F.struct("t", *SEQ, "utc_offset_minutes"))
+    summary = members.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        first.alias("_first"),
+        last.alias("_last"),
+        F.array_sort(F.collect_set("username")).alias("unique_users"),
+        F.array_sort(F.collect_set("hostname")).alias("hostnames"),
+    )
+    return summary.join(evidence_lines(members, events, keys), on=keys, how="inner").select(
+        *keys,
+        "event_count",
+        F.timestamp_micros("_first.t").alias("first_seen"),
+        F.timestamp_micros("_last.t").alias("last_seen"),
+        F.col("_first.utc_offset_minutes").alias("first_offset"),
+        F.col("_last.utc_offset_minutes").alias("last_offset"),
+        "unique_users",
+        "hostnames",
+        F.when(F.size("unique_users") == 1, F.col("unique_users")[0]).alias("username"),
+        "evidence",
+    )
+
+
+_PAYLOAD = ["source_ip", "t", "username", "hostname", "utc_offset_minutes", *SEQ]
+
+
+def scored_failures(events: DataFrame, window_us: int, spray: bool = False) -> DataFrame:
+    """Every failure with its trailing-window scores, still partitioned by
+    ``(source_ip, _bucket)`` and carrying what the alert summary needs."""
+    rows = failures(events).select(*_PAYLOAD)
+    if spray:
+        return trailing_distinct_count(
+            rows, ["source_ip"], "username", window_us, distinct_out="distinct_users", keep_bucket=True
+        )
+    return trailing_count(rows, ["source_ip"], window_us, keep_bucket=True)
+
+
 def _source_hits(
     events: DataFrame,
     peaks: DataFrame,
@@ -214,10 +271,20 @@ def _source_hits(
     minutes: int,
     score: Column,
     order: DataFrame | None = None,
+    scored: DataFrame | None = None,
 ) -> DataFrame:
-    """Alert rows for chosen peaks; ``order`` (source_ip, tie_file,
-    tie_line) gives each source's first failure when it is known already."""
-    summary = summarize_members(peak_members(events, peaks, window_us), ["source_ip"])
+    """Alert rows for chosen peaks.
+
+    ``order`` (source_ip, tie_file, tie_line) gives each source's first
+    failure when it is known already.  With ``scored`` (the bucketed output
+    of :func:`scored_failures`) the members are taken from it, so the large
+    side of the member join keeps its partitioning and is not shuffled.
+    """
+    if scored is not None:
+        members = window_members(peaks.select("source_ip", "window_end"), scored, ["source_ip"], window_us)
+        summary = member_summary(members, events, ["source_ip"])
+    else:
+        summary = summarize_members(peak_members(events, peaks, window_us), ["source_ip"])
     if order is None:
         order = failures_by_source(events).select(
             "source_ip",
@@ -226,7 +293,7 @@ def _source_hits(
         )
     username = F.col("username") if rule_id == BRUTE_FORCE else F.lit(None).cast("string")
     return (
-        peaks.join(summary, "source_ip")
+        peaks.select("source_ip", "window_end").join(summary, "source_ip")
         .join(order, "source_ip")
         .select(
             F.lit(rule_id).alias("rule_id"),
@@ -249,41 +316,60 @@ def _source_hits(
     )
 
 
+def _peaks_with_order(scored: DataFrame, score_cols: list[str]) -> DataFrame:
+    first_seq = F.min(F.struct(*SEQ)).alias("_first_seq")
+    peaks = peak_window(scored, ["source_ip"], score_cols, extra_aggs=[first_seq])
+    return peaks.withColumns(
+        {"tie_file": F.col("_first_seq.source_file"), "tie_line": F.col("_first_seq.line_number")}
+    ).drop("_first_seq")
+
+
 def brute_force_hits(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw SSH-BF-001 hits (before annotation)."""
     w = settings.brute_force_window_us
-    peaks = brute_force_peaks(events, w).filter(F.col("window_count") >= settings.brute_force_threshold)
+    scored = scored_failures(events, w)
+    peaks = _peaks_with_order(scored, ["window_count"])
+    peaks = peaks.filter(F.col("window_count") >= settings.brute_force_threshold)
     return _source_hits(
-        events, peaks, w, BRUTE_FORCE, settings.brute_force_window_minutes, F.col("event_count")
+        events, peaks, w, BRUTE_FORCE, settings.brute_force_window_minutes, F.col("event_count"),
+        order=peaks.select("source_ip", "tie_file", "tie_line"), scored=scored,
     )
 
 
 def password_spray_hits(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw SSH-PS-002 hits (before annotation)."""
     w = settings.spray_window_us
-    peaks = spray_peaks(events, w).filter(F.col("distinct_users") >= settings.spray_user_threshold)
+    scored = scored_failures(events, w, spray=True)
+    peaks = _peaks_with_order(scored, ["distinct_users", "window_count"])
+    peaks = peaks.filter(F.col("distinct_users") >= settings.spray_user_threshold)
     return _source_hits(
-        events, peaks, w, PASSWORD_SPRAY, settings.spray_window_minutes, F.col("distinct_users")
+        events, peaks, w, PASSWORD_SPRAY, settings.spray_window_minutes, F.size("unique_users"),
+        order=peaks.select("source_ip", "tie_file", "tie_line"), scored=scored,
     )
 
 
 # --------------------------------------------------------------- identity rule
 
 
-def lookback_failures(events: DataFrame, window_us: int) -> DataFrame:
-    """Every success with its identity's failures earlier in ``(t, seq)``
-    order and at most ``W`` before it (``recent_failures``)."""
+def counted_events(events: DataFrame, window_us: int) -> DataFrame:
+    """Every event with ``recent_failures``: its identity's failures earlier
+    in ``(t, seq)`` order and at most ``W`` before it.  The result stays
+    partitioned by ``(identity, _bucket)``."""
     narrow = events.select(*IDENTITY, "t", *SEQ, "utc_offset_minutes", "is_failure")
-    counted = lookback_count(
-        narrow, IDENTITY, window_us, counted="is_failure", out="recent_failures", order_cols=SEQ
+    return lookback_count(
+        narrow, IDENTITY, window_us, counted="is_failure", out="recent_failures", order_cols=SEQ,
+        keep_bucket=True,
     )
-    return counted.filter(~F.col("is_failure")).drop("is_failure")
 
 
-def first_qualifying_success(events: DataFrame, window_us: int, threshold: int) -> DataFrame:
-    """Per identity, its first success (in ``(t, seq)`` order) with at least
-    ``threshold`` recent failures; later successes never alert."""
-    qualifying = lookback_failures(events, window_us).filter(F.col("recent_failures") >= threshold)
+def lookback_failures(events: DataFrame, window_us: int) -> DataFrame:
+    """Every success with its identity's recent failures (``recent_failures``)."""
+    counted = counted_events(events, window_us)
+    return counted.filter(~F.col("is_failure")).drop("is_failure", "_bucket")
+
+
+def _first_qualifying(counted: DataFrame, threshold: int) -> DataFrame:
+    qualifying = counted.filter(~F.col("is_failure") & (F.col("recent_failures") >= threshold))
     best = qualifying.groupBy(*IDENTITY).agg(
         F.min(F.struct("t", *SEQ, "recent_failures", "utc_offset_minutes")).alias("_s")
     )
@@ -297,10 +383,13 @@ def first_qualifying_success(events: DataFrame, window_us: int, threshold: int)
     )
 
 
-def success_members(events: DataFrame, matches: DataFrame, window_us: int) -> DataFrame:
-    """The recent failures of each alerting success, then the success itself."""
-    rows = events.select(*IDENTITY, "t", *SEQ, "raw", "utc_offset_minutes", "is_failure")
-    joined = window_members(matches, rows, IDENTITY, window_us, end_col="s_t")
+def first_qualifying_success(events: DataFrame, window_us: int, threshold: int) -> DataFrame:
+    """Per identity, its first success (in ``(t, seq)`` order) with at least
+    ``threshold`` recent failures; later successes never alert."""
+    return _first_qualifying(counted_events(events, window_us), threshold)
+
+
+def _success_member_filter(joined: DataFrame) -> DataFrame:
     before = (F.col("t") < F.col("s_t")) | (
         (F.col("t") == F.col("s_t"))
         & (
@@ -312,23 +401,43 @@ def success_members(events: DataFrame, matches: DataFrame, window_us: int) -> Da
     return joined.filter((F.col("is_failure") & before) | itself)
 
 
+def success_members(
+    events: DataFrame, matches: DataFrame, window_us: int, counted: DataFrame | None = None
+) -> DataFrame:
+    """The recent failures of each alerting success, then the success itself.
+
+    With ``counted`` (the bucketed output of :func:`counted_events`) the
+    members come from it without shuffling the events again; otherwise
+    from ``events``.
+    """
+    if counted is not None:
+        rows = counted.select(*IDENTITY, "t", *SEQ, "utc_offset_minutes", "is_failure", "_bucket")
+    else:
+        rows = events.select(*IDENTITY, "t", *SEQ, "raw", "utc_offset_minutes", "is_failure")
+    joined = window_members(matches, rows, IDENTITY, window_us, end_col="s_t")
+    return _success_member_filter(joined)
+
+
 def success_after_failures_hits(
     events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Raw SSH-SAF-003 hits (before annotation)."""
     w = settings.success_window_us
-    matches = first_qualifying_success(events, w, settings.success_failure_threshold)
-    return success_hits_for(events, matches, settings)
+    counted = counted_events(events, w)
+    matches = _first_qualifying(counted, settings.success_failure_threshold)
+    return success_hits_for(events, matches, settings, counted=counted)
 
 
-def success_hits_for(events: DataFrame, matches: DataFrame, settings: DetectionSettings) -> DataFrame:
+def success_hits_for(
+    events: DataFrame, matches: DataFrame, settings: DetectionSettings, counted: DataFrame | None = None
+) -> DataFrame:
     """SSH-SAF-003 hits for chosen successes (one row per identity with
     ``s_t, s_file, s_line, recent_failures, s_offset``)."""
     w = settings.success_window_us
-    members = success_members(events, matches, w)
+    members = success_members(events, matches, w, counted)
     first = F.min(F.struct("t", *SEQ, "utc_offset_minutes"))
     summary = members.groupBy(*IDENTITY).agg(first.alias("_first"))
-    evidence = first_k_by(members, IDENTITY, ["t", *SEQ], "raw", EVIDENCE_LIMIT, "evidence")
+    evidence = evidence_lines(members, events, IDENTITY)
     return (
         matches.join(summary, IDENTITY)
         .join(evidence, IDENTITY)
