@@ -13,7 +13,7 @@ from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
 from loginlens.operators.events import IDENTITY, SEQ, prepare_events
 from loginlens.operators.ordering import dense_positions
 from loginlens.plans import rules
-from loginlens.session import ensure_context_checkpoint_dir
+from loginlens.session import materialize
 from loginlens.sources.tables import read_auth_events
 
 ALERT_OUTPUT = [
@@ -36,15 +36,12 @@ def load_events(spark: SparkSession, base_dir: str, reuse: bool = True) -> DataF
     """Prepared, deduplicated login events of a table folder.
 
     With ``reuse`` (for jobs whose plan reads the events in many branches)
-    the deduplicated events are checkpointed once to the shared checkpoint
-    folder, so the deduplication shuffle runs once instead of per branch and
-    the lineage is cut.
+    the deduplicated events are computed once (checkpointed to the shared
+    checkpoint folder when the session names one), so the deduplication
+    shuffle runs once instead of per branch.
     """
     events = prepare_events(read_auth_events(spark, base_dir))
-    if not reuse:
-        return events
-    ensure_context_checkpoint_dir(spark)
-    return events.checkpoint(eager=True)
+    return materialize(events) if reuse else events
 
 
 def _alerts_of(hits: DataFrame) -> DataFrame:

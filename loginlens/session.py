@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,18 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers: checkpoint it to the shared
+    checkpoint folder (cutting the lineage) when the session names one, else
+    persist it in the executors' block stores."""
+    spark = df.sparkSession
+    if has_checkpoint_root(spark):
+        ensure_context_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df.persist()
