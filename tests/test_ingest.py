@@ -32,7 +32,7 @@ def parse_time(text: str, year: int) -> dt.datetime:
     return dt.datetime.strptime(f"{year} {text}", "%Y %b %d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
 
 
-def reference_parse(raw: str, year: int):
+def stdlib_parse(raw: str, year: int):
     line = raw.rstrip("\r\n")
     if not line:
         return ("empty", None)
@@ -80,7 +80,7 @@ def test_ingestion_matches_line_parser(spark, request, folder):
     ).fetchall()
     want = {}
     for f, n, raw in lines:
-        want[(f, n)] = reference_parse(raw, years.get(f, 2026))
+        want[(f, n)] = stdlib_parse(raw, years.get(f, 2026))
     classified = ingest.classify_lines(read_log_lines(spark, base), read_log_files(spark, base), 2026)
     got = {}
     for r in classified.collect():
