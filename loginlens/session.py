@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir for the session"
-        )
-    return root
+    """The shared checkpoint folder of the session. Where none is set, it lies in
+    the warehouse, which all executors share too."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    )
 
 
 def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
@@ -39,16 +37,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several readers: checkpoint it to the shared
-    checkpoint folder (cutting the lineage) when the session names one, else
-    persist it in the executors' block stores."""
-    spark = df.sparkSession
-    if has_checkpoint_root(spark):
-        ensure_context_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    return df.persist()
+    folder, which cuts the lineage and outlives the executors."""
+    ensure_context_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
