@@ -123,7 +123,7 @@ def cut_stretches(length: int):
             again = np.diff(keys, prepend=keys[0]) == 0  # copies of a text come one after another
             again[0] = previous is not None and keys[0] == previous
             previous = keys[-1]
-            for texts in text_slices(batch.column("text"), 4 << 20):
+            for texts in text_slices(batch.column("text"), 1 << 19):
                 rows = np.flatnonzero(~again[texts.first : texts.first + texts.rows])
                 take = ragged(np.arange(len(near)), row_start[texts.first + rows], counts[texts.first + rows])
                 row = np.repeat(rows, counts[texts.first + rows])
