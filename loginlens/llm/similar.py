@@ -82,17 +82,17 @@ def ordered(grams: np.ndarray, levels: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _profile(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, text_key, node, size`` of each text, and the frequency levels."""
+    """``doc_id, row_key, node, size`` of each text, and the frequency levels."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "text_key", "node", "size", "part", "counts"]
+        counts = np.zeros(COUNTERS, np.int32)
+        names = ["doc_id", "row_key", "node", "size", "part", "counts"]
         for batch in batches:
-            for texts in text_slices(batch.column("text"), 8 << 20):
+            for texts in text_slices(batch.column("text")):
                 found = gram_sets(texts, width)
-                counts += np.bincount((found.values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(counts, (found.values % np.uint64(COUNTERS)).astype(np.int64), 1)
                 own = batch.slice(texts.first, texts.rows)
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("text_key"), found.keys, np.diff(found.bounds), pa.nulls(texts.rows, pa.int32()), pa.nulls(texts.rows, pa.binary())], names=names)
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("row_key"), found.keys, np.diff(found.bounds), pa.nulls(texts.rows, pa.int32()), pa.nulls(texts.rows, pa.binary())], names=names)
                 kind = own.column("doc_id").type
         if counts.any():
             parts = np.minimum(counts, 65535).astype("<u2").reshape(-1, TOGETHER)
@@ -108,7 +108,7 @@ def _profile(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()])], names=["part", "counts"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    rows = stored(docs.mapInArrow(profile, f"doc_id {kind}, text_key long, node long, size long, part int, counts binary"), "gram-profile")
+    rows = stored(docs.mapInArrow(profile, f"doc_id {kind}, row_key long, node long, size long, part int, counts binary"), "gram-profile")
     sums = rows.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(add, "part int, counts binary").toArrow()
     counts = np.zeros((COUNTERS // TOGETHER, TOGETHER), np.int64)
     for part, row in zip(sums.column("part").to_pylist(), sums.column("counts")):
@@ -128,7 +128,7 @@ def _meetings(docs: DataFrame, levels: np.ndarray, width: int, percent: int) ->
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column("text"), 4 << 20):
+            for texts in text_slices(batch.column("text")):
                 found = gram_sets(texts, width)
                 sizes = np.diff(found.bounds)
                 rows = np.repeat(np.arange(texts.rows), sizes)
@@ -214,12 +214,11 @@ def _strangers(meetings: DataFrame, components: DataFrame, percent: int) -> Data
     return rows.mapInArrow(by_gram(pairs), "a long, b long").distinct()
 
 
-def _sets_of(docs: DataFrame, profile: DataFrame, wanted: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``node, grams, first`` (the beginnings under the other orders) for the
-    nodes that are wanted, and for few others."""
-    texts = profile.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    spot = F.pmod("text_key", F.lit(FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(text_key, 58) as int))")
+def _sets_of(docs: DataFrame, profile: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``node, grams`` for the wanted nodes, from one text of each, and for few others."""
+    texts = profile.join(wanted, "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
+    spot = F.pmod("row_key", F.lit(FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(row_key, 58) as int))")
     rows = texts.groupBy(spot.alias("spot")).agg(F.bit_or(bit).alias("bits")).toArrow()  # FILTER_WORDS rows at most
     bits = np.zeros(FILTER_WORDS, np.int64)
     bits[rows.column("spot").to_numpy()] = rows.column("bits").to_numpy()
@@ -227,41 +226,39 @@ def _sets_of(docs: DataFrame, profile: DataFrame, wanted: DataFrame, levels: np.
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = batch.column("text_key").to_numpy()
+            key = batch.column("row_key").to_numpy()
             marked = bits[key % FILTER_WORDS] >> (key.view(np.uint64) >> np.uint64(58)) & np.uint64(1)
-            column = batch.column("text").filter(pa.array(marked.astype(bool)))
-            for part in text_slices(column, 4 << 20):
+            for part in text_slices(batch.column("text").filter(pa.array(marked.astype(bool)))):
                 found = gram_sets(part, width)
-                _, once = np.unique(found.keys, return_index=True)
-                lists = [found.values[found.bounds[i] : found.bounds[i + 1]] for i in once]
-                size = prefix_size(np.array(list(map(len, lists))), percent)
-                first = [np.concatenate([x[np.argsort(ordered(x, levels, seed))[:n]] for seed in OTHER_ORDERS]) for x, n in zip(lists, size)]
-                yield pa.RecordBatch.from_arrays([found.keys[once], pa.array([x.tobytes() for x in lists]), pa.array([x.tobytes() for x in first])], names=["node", "grams", "first"])
+                lists = [found.values[s:e].tobytes() for s, e in zip(found.bounds[:-1], found.bounds[1:])]
+                yield pa.RecordBatch.from_arrays([found.keys, pa.array(lists, pa.binary())], names=["node", "grams"])
 
-    rows = docs.select("text_key", "text").mapInArrow(sets, "node long, grams binary, first binary")
-    return stored(rows.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "gram-sets")
+    return docs.select("row_key", "text").mapInArrow(sets, "node long, grams binary")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, profile: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar."""
+    pairs = stored(pairs, "candidate-pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
-            columns = [batch.column(c) for c in ("a_grams", "b_grams", "a_first", "b_first")]
+            columns = [batch.column(c) for c in ("a_grams", "b_grams")]
             for row in range(batch.num_rows):
-                a, b, *first = (np.frombuffer(c[row].as_buffer(), np.uint64) for c in columns)
+                a, b = (np.frombuffer(c[row].as_buffer(), np.uint64) for c in columns)
                 if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
                     continue
-                orders = len(OTHER_ORDERS)
-                if not all(len(np.intersect1d(x, y)) for x, y in zip(*(np.split(f, orders) for f in first))):
+                first = lambda x, seed: x[np.argsort(ordered(x, levels, seed))[: prefix_size(np.array(len(x)), percent)]]
+                if not all(np.isin(first(a, seed), first(b, seed)).any() for seed in OTHER_ORDERS):
                     continue
                 common = len(a) + len(b) - len(np.union1d(a, b))
                 linked[row] = 100 * common >= percent * (len(a) + len(b) - common)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked))
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _sets_of(docs, profile, wanted, width)
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams"), F.col("first").alias(f"{side}_first")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")), side)
     return stored(pairs.mapInArrow(compare, "a long, b long"), "similar-pairs")
 
 
@@ -273,14 +270,14 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     one n-gram. ``component_id`` is the least ``doc_id`` that links reach. Null
     and empty texts have no n-grams and link with nothing. Repeated rows link.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     profile, levels = _profile(docs, width)
     meetings = _meetings(docs, levels, width, percent)
-    sets = _sets_of(docs, profile.filter("size > 0"), meetings.select("node").distinct(), levels, width, percent)
+    compared = (docs, profile, levels, width, percent)
     near = meetings.filter("node != typical").select(F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b")).distinct()
-    links = _links(near, sets, percent)
+    links = _links(near, *compared)
     components = connected_components(links)
-    more = _links(_strangers(meetings, components, percent), sets, percent)
+    more = _links(_strangers(meetings, components, percent), *compared)
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "_node")
     placed = profile.join(components, F.col("node") == F.col("_node"), "left").withColumn("component", F.coalesce("component", "node"))
     full = F.col("size") > 0
