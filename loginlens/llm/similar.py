@@ -69,16 +69,15 @@ def prefix_size(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """0 for counters as full as most, else the logarithm of what is beyond that."""
-    usual = np.median(counts) if len(counts) else 0
-    beyond = counts - usual - 4 * np.sqrt(usual) - 1
-    return np.where(beyond > 0, np.log2(np.maximum(beyond, 1)) + 1, 0).astype(np.uint8)
+    """Counters in steps of about a tenth. Each also counts the n-grams that share
+    it, which only blurs the order and leaves it one."""
+    return np.round(8 * np.log2(1.0 + counts)).astype(np.uint8)
 
 
 def ordered(grams: np.ndarray, levels: np.ndarray, seed: int) -> np.ndarray:
     """A sort key for each n-gram: rare ones first, equal ones by hash."""
     level = levels[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    return level << np.uint64(58) | mixed(grams ^ np.uint64(seed)) >> np.uint64(6)
+    return level << np.uint64(56) | mixed(grams ^ np.uint64(seed)) >> np.uint64(8)
 
 
 def _profile(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
