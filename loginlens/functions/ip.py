@@ -23,8 +23,8 @@ from loginlens.operators.fence import fence
 
 # One decimal octet 0..255 without leading zeros.
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-_HEXTET = r"^[0-9a-fA-F]{1,4}$"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+_HEXTET = r"^[0-9a-fA-F]{1,4}\z"
 
 
 def is_ipv4(text: Column) -> Column:

@@ -92,7 +92,7 @@ _ISO_PARTS = (
 
 def strip_terminators(raw: Column) -> Column:
     """The line without its trailing CR and LF characters."""
-    return F.regexp_replace(raw, r"[\r\n]+$", "")
+    return F.regexp_replace(raw, r"[\r\n]+\z", "")
 
 
 def _days_from_civil(y: Column, m: Column, d: Column) -> Column:

@@ -2,25 +2,17 @@
 
 * ``approx_distinct`` uses Spark's built-in Apache DataSketches HLL
   aggregate; small sets stay in its exact list mode, large ones in HLL.
-* ``heavy_hitters`` finds keys holding at least a fraction ``phi`` of all
-  rows with Misra-Gries summaries: each partition streams its rows through
-  at most ``k`` counters (``mapInPandas``, vectorized per Arrow batch), and
-  the partition summaries are added up by key.  Every estimate is at most
-  ``N / (k + 1)`` below the true count and never above it.
+* ``heavy_hitters`` uses Spark's built-in frequent-items aggregate, which keeps
+  a bounded number of counters whatever the number of keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "_total"
-
-
 def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str, lg_k: int = 14) -> DataFrame:
     """Per group, an estimate of the number of distinct ``value``s."""
     return df.groupBy(*keys).agg(
@@ -28,48 +20,18 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str, lg_k:
     )
 
 
-def _misra_gries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = counts.add(batch["key"].value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {
-                "key": counts.index.astype(object),
-                "count": counts.to_numpy(dtype="int64"),
-                "kind": "counter",
-            }
-        )
-        yield pd.DataFrame({"key": [None], "count": [total], "kind": [_TOTAL]})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, phi: float, epsilon: float, out: str = "est_count") -> DataFrame:
     """Keys with an estimated share of at least ``phi - epsilon`` of all rows.
 
-    With ``k = ceil(1 / epsilon)`` counters per partition, every key with at
-    least ``phi * N`` rows is reported, no key under ``(phi - epsilon) * N``
-    is, and each estimate is within ``epsilon * N`` of the truth.  Memory per
-    task is ``O(k)`` whatever the number of distinct keys.
+    Every key with at least ``phi * N`` rows is reported, no key under
+    ``(phi - 2 * epsilon) * N`` is, and estimates are within ``epsilon * N``.
     """
-    k = math.ceil(1 / epsilon)
-    local = df.select(F.col(key).cast("string").alias("key")).filter(F.col("key").isNotNull())
-    summaries = local.mapInPandas(_misra_gries(k), "key string, count long, kind string")
-    counters = (
-        summaries.filter(F.col("kind") == "counter")
-        .groupBy("key")
-        .agg(F.sum("count").alias(out))
-    )
-    total = summaries.filter(F.col("kind") == _TOTAL).agg(F.sum("count").alias("_n")).withColumn("_one", F.lit(1))
+    tracked = math.ceil(4 / epsilon)  # the aggregate's error is below 3.5 N / tracked
+    top = F.expr(f"approx_top_k(cast(`{key}` as string), {math.ceil(1 / (phi - 2 * epsilon))}, {tracked})")
+    totals = df.filter(F.col(key).isNotNull()).agg(F.count("*").alias("_n"), top.alias("_top"))
     return (
-        counters.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
+        totals.select("_n", F.explode("_top").alias("_top"))
+        .select(F.col("_top.item").alias(key), F.col("_top.count").alias(out), "_n")
         .filter(F.col(out) >= (phi - epsilon) * F.col("_n"))
-        .select(F.col("key").alias(key), out)
+        .drop("_n")
     )

@@ -5,12 +5,9 @@ when both failed on the same (host, account) in the same UTC hour.  A
 campaign is a connected component of that graph with at least ten sources,
 named after its smallest address.
 
-Components are found by label propagation on the bipartite graph of
-sources and (host, account, hour) targets, so no pairs of sources are ever
-materialized: each round gives every target the smallest label of its
-sources and every source the smallest label of its targets, until no label
-changes.  Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps the lineage short however many rounds run.
+Every target links its sources to the least one of them, so no pairs of
+sources are ever materialized, and the components of these links are the
+campaigns.
 """
 
 from __future__ import annotations
@@ -18,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.operators.components import connected_components
 from loginlens.operators.events import failures
 from loginlens.plans.analytics import HOUR_US
 from loginlens.plans.detection import load_events
-from loginlens.session import ensure_context_checkpoint_dir
 
 MAX_FAILURES = 4
 MIN_SIZE = 10
@@ -39,29 +36,12 @@ def campaign_edges(events: DataFrame, max_failures: int = MAX_FAILURES) -> DataF
     )
 
 
-def connected_sources(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``source_ip, label`` where label is the smallest address of its component."""
-    spark = edges.sparkSession
-    ensure_context_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("source_ip").distinct().withColumn("label", F.col("source_ip")).checkpoint()
-    for _ in range(max_rounds):
-        target_labels = (
-            edges.join(labels, "source_ip").groupBy("target").agg(F.min("label").alias("tlabel"))
-        )
-        new = (
-            edges.join(target_labels, "target")
-            .groupBy("source_ip")
-            .agg(F.min("tlabel").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.alias("n").join(labels.alias("o"), "source_ip").filter(F.col("n.label") != F.col("o.label")).count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def connected_sources(edges: DataFrame) -> DataFrame:
+    """``source_ip, label`` of sources that share targets with others, where
+    label is the smallest address of the component."""
+    least = edges.groupBy("target").agg(F.min("source_ip").alias("b"))
+    links = edges.join(least, "target").select(F.col("source_ip").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("source_ip"), F.col("component").alias("label"))
 
 
 def campaigns_of(events: DataFrame, min_size: int = MIN_SIZE) -> DataFrame:

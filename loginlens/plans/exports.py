@@ -95,6 +95,8 @@ def write_alerts_csv(ranked: DataFrame, path: str, mode: str = "errorifexists")
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginlens.operators.joins import join_small
 from loginlens.plans import ingest
 from loginlens.streaming import storage
 
@@ -50,7 +49,7 @@ def ingest_new_files(
     run_id = next_run_id(spark, root) if run_id is None else run_id
     done = ingested_files(spark, root)
     todo = lines.select("source_file").distinct().join(done, "source_file", "left_anti")
-    new_lines = join_small(lines, todo, "source_file", "left_semi")
+    new_lines = lines.join(todo, "source_file", "left_semi")
     events = ingest.events_of(ingest.classify_lines(new_lines, manifest, default_year))
     rows = events.select(F.lit("event").alias("kind"), *ingest.EVENT_COLUMNS)
     markers = todo.select(F.lit("file").alias("kind"), "source_file")

@@ -29,7 +29,6 @@ from loginlens.functions.sshd import (
     strip_terminators,
 )
 from loginlens.operators.fence import fence
-from loginlens.operators.joins import join_small, spread
 
 EVENT_COLUMNS = [
     "source_file",
@@ -119,9 +118,9 @@ def classify_lines(
     ``t`` (epoch microseconds).  ``raw`` of an event is its stripped line.
     """
     year = default_year or dt.datetime.now(dt.timezone.utc).year
-    x = spread(lines).select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
+    x = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
     if manifest is not None:
-        x = join_small(x, file_years(manifest, year), "source_file", "left")
+        x = x.join(file_years(manifest, year), "source_file", "left")
         x = x.withColumn("_year", F.coalesce(F.col("_year"), F.lit(year)))
     else:
         x = x.withColumn("_year", F.lit(year))
@@ -218,7 +217,7 @@ def time_tokens(lines: DataFrame, manifest: DataFrame | None, default_year: int
         "time_text", F.regexp_extract("line", TIME_TOKEN, 1)
     )
     if manifest is not None:
-        x = join_small(x, file_years(manifest, year), "source_file", "left")
+        x = x.join(file_years(manifest, year), "source_file", "left")
         x = x.withColumn("_year", F.coalesce(F.col("_year"), F.lit(year)))
     else:
         x = x.withColumn("_year", F.lit(year))

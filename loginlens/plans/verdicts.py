@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loginlens.config import DEFAULT_SETTINGS, MICROS_PER_MINUTE
 from loginlens.functions.ip import add_canonical_ip
-from loginlens.operators.joins import join_small
 from loginlens.plans import rules
 from loginlens.plans.detection import load_events
 from loginlens.session import run_folder
@@ -53,7 +52,7 @@ def latest_verdict_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def alerts_with_verdicts(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every alert with its source's verdict in force (null if none)."""
     v = latest_verdicts(verdicts).select("source_ip", "verdict")
-    return join_small(alerts, v, "source_ip", "left")
+    return alerts.join(v, "source_ip", "left")
 
 
 def enrich_alerts_with_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def split_allowlisted(alerts: DataFrame, allowlist: DataFrame) -> tuple[DataFram
     """(alerts not covered, covered alerts with the covering entry's reason)."""
     entries = canonical_allowlist(allowlist)
     a = alerts.withColumn("_alert_id", F.xxhash64("rule_id", "source_ip", "username", "first_seen", "hostnames"))
-    matched = join_small(a, entries.withColumnRenamed("allow_ip", "source_ip"), "source_ip", "inner")
+    matched = a.join(entries.withColumnRenamed("allow_ip", "source_ip"), "source_ip", "inner")
     covered = matched.filter(
         (F.col("added_at") <= F.col("first_seen"))
         & (F.col("expires_at").isNull() | (F.col("expires_at") > F.col("last_seen")))
@@ -155,7 +154,7 @@ def tune_thresholds(events: DataFrame, verdicts: DataFrame, spark: SparkSession)
             "source_ip", F.lit(minutes).alias("window_minutes"), "window_count"
         )
         peaks = p if peaks is None else peaks.unionByName(p)
-    labelled = join_small(peaks, labels, "source_ip", "inner").filter(F.col("window_count") >= 2)
+    labelled = peaks.join(labels, "source_ip", "inner").filter(F.col("window_count") >= 2)
     flagged = labelled.select(
         "window_minutes",
         "positive",

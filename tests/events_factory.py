@@ -1,30 +1,38 @@
-"""Small hand-built login events for rule tests (made up for the tests)."""
+"""Login events for rule tests, all made up for them."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-BASE = dt.datetime(2026, 7, 29, 9, 0, tzinfo=dt.timezone.utc)
-SCHEMA = (
-    "source_file string, line_number long, timestamp timestamp, utc_offset_minutes int, hostname string, "
-    "username string, source_ip string, source_port int, status string, auth_method string, raw string"
-)
+from loginlens.operators.events import prepare_events
 
+START = dt.datetime(2031, 3, 14, 9, tzinfo=dt.timezone.utc)
 
-def event(n, seconds, status="failure", user="root", ip="203.0.113.10", host="host", method="password",
-          file="test.log", offset=0):
-    ts = BASE + dt.timedelta(seconds=seconds)
-    action = "Failed password" if status == "failure" else f"Accepted {method}"
-    raw = f"{ts.isoformat()} {host} sshd[{n}]: {action} for {user} from {ip} port {50000 + n} ssh2"
-    return (file, n, ts, offset, host, user, ip, 50000 + n, status, method, raw)
+COLUMNS = {
+    "source_file": "string", "line_number": "long", "timestamp": "timestamp", "utc_offset_minutes": "int", "hostname": "string",
+    "username": "string", "source_ip": "string", "source_port": "int", "status": "string", "auth_method": "string", "raw": "string",
+}
+SCHEMA = ", ".join(map(" ".join, COLUMNS.items()))
 
 
-def frame(spark, rows):
-    from loginlens.operators.events import prepare_events
+def event(n, seconds, status="failure", user="deploy", ip="192.0.2.77", host="web-3", file="stream-a"):
+    """The ``n``-th event of a stream, ``seconds`` after ``START``."""
+    when = START + dt.timedelta(seconds=seconds)
+    return (file, n, when, 0, host, user, ip, 1024 + n, status, "password", f"#{n} {status} of {user} at {host} by {ip}")
+
 
+def frame(spark, rows):
     return prepare_events(spark.createDataFrame(rows, SCHEMA))
 
 
-def seq_events(spec):
-    """``spec``: list of (seconds, kwargs) in input order; line numbers follow."""
-    return [event(i + 1, s, **kw) for i, (s, kw) in enumerate(spec)]
+def seq_events(moments):
+    """Events of one stream from pairs of seconds and other values of ``event``."""
+    return [event(n, seconds, **values) for n, (seconds, values) in enumerate(moments, 1)]
+
+
+def timeline(minutes: str):
+    """One character a minute: a small letter is a failed login of the account
+    of that name, a capital one its success, a point a quiet minute."""
+    return seq_events(
+        (60 * m, {"user": x.lower(), "status": "success" if x.isupper() else "failure"}) for m, x in enumerate(minutes) if x != "."
+    )

@@ -48,7 +48,7 @@ def test_hot_source_is_split_over_buckets_and_stays_exact(spark):
     rows += [event(30000 + i, i * 60, ip="10.9.9.9") for i in range(3)]
     events = frame(spark, rows)
     peaks = {r.source_ip: r for r in rules.brute_force_peaks(events, 300_000_000).collect()}
-    assert peaks["203.0.113.10"].window_count == 76  # failures 4 s apart in 300 s, ends included
+    assert peaks["192.0.2.77"].window_count == 76  # failures 4 s apart in 300 s, ends included
     assert peaks["10.9.9.9"].window_count == 3
     plan = rules.sliding_failure_counts(events, 300_000_000)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan

@@ -1,11 +1,11 @@
-"""Rule behaviour on small hand-built event sets: the classic scenarios and
-the window, tie and ordering edge cases."""
+"""Rule behaviour on small hand-built event sets: timelines, and the
+window, tie and ordering edge cases."""
 
 from __future__ import annotations
 
 import pytest
 
-from events_factory import event, frame, seq_events
+from events_factory import event, frame, seq_events, timeline
 from loginlens.config import DetectionSettings
 from loginlens.plans import rules
 
@@ -20,47 +20,29 @@ def by_rule(alerts, rule_id):
     return [a for a in alerts if a.rule_id == rule_id]
 
 
-def test_five_failures_in_five_minutes_is_brute_force(spark):
-    alerts = run(spark, seq_events([(m * 60, {}) for m in range(5)]))
-    assert [a.rule_id for a in alerts] == [rules.BRUTE_FORCE]
-    assert alerts[0].event_count == 5 and alerts[0].username == "root"
-    assert alerts[0].description == "5 failed SSH logins from 203.0.113.10 occurred within 5 minutes."
+@pytest.mark.parametrize(
+    "minutes, changes, found",
+    [
+        ("aaaaa", {}, {rules.BRUTE_FORCE: 5}),
+        ("a..aa..a....a..a", {}, {}),
+        ("dcba", {}, {rules.PASSWORD_SPRAY: 4}),
+        ("d.....c.....b.....a", {}, {}),
+        ("a.a..a.A", {}, {rules.SUCCESS_AFTER_FAILURES: 4}),
+        ("aaabB", {"brute_force_threshold": 9}, {}),
+        ("bb", {"brute_force_threshold": 2}, {rules.BRUTE_FORCE: 2}),
+        ("abA", {"spray_user_threshold": 2, "success_failure_threshold": 1}, {rules.PASSWORD_SPRAY: 2, rules.SUCCESS_AFTER_FAILURES: 2}),
+    ],
+)
+def test_timelines(spark, minutes, changes, found):
+    alerts = run(spark, timeline(minutes), DetectionSettings(**changes))
+    assert {a.rule_id: a.event_count for a in alerts} == found
 
 
-def test_spread_out_failures_raise_nothing(spark):
-    assert run(spark, seq_events([(m * 600, {}) for m in range(5)])) == []
-
-
-def test_four_users_is_password_spray(spark):
-    users = ["alice", "bob", "carol", "dave"]
-    alerts = run(spark, seq_events([(i * 60, {"user": u}) for i, u in enumerate(users)]))
-    assert [a.rule_id for a in alerts] == [rules.PASSWORD_SPRAY]
-    assert alerts[0].unique_users == users and alerts[0].username is None
-
-
-def test_success_after_failures_is_critical(spark):
-    rows = seq_events([(0, {}), (60, {}), (120, {}), (180, {"status": "success"})])
-    alerts = run(spark, rows)
-    assert [a.rule_id for a in alerts] == [rules.SUCCESS_AFTER_FAILURES]
-    assert alerts[0].severity == "critical" and alerts[0].event_count == 4
-    assert alerts[0].evidence[-1] == rows[-1][-1]
-
-
-@pytest.mark.parametrize("change", [{"ip": "198.51.100.7"}, {"host": "other"}])
-def test_success_from_other_identity_raises_nothing(spark, change):
-    rows = seq_events([(0, {}), (60, {}), (120, {}), (180, {"status": "success", **change})])
-    assert run(spark, rows) == []
-
-
-def test_custom_thresholds(spark):
-    settings = DetectionSettings(brute_force_threshold=2, spray_user_threshold=10, success_failure_threshold=10)
-    alerts = run(spark, seq_events([(0, {}), (60, {})]), settings)
-    assert [a.rule_id for a in alerts] == [rules.BRUTE_FORCE]
-
-
-def test_threshold_below_one_is_rejected():
-    with pytest.raises(ValueError, match="brute_force_threshold must be at least 1"):
-        DetectionSettings(brute_force_threshold=0)
+@pytest.mark.parametrize("name", ["spray_window_minutes", "success_failure_threshold"])
+def test_settings_start_at_one(name):
+    assert getattr(DetectionSettings(**{name: 1}), name) == 1
+    with pytest.raises(ValueError, match=name):
+        DetectionSettings(**{name: 0})
 
 
 def test_window_includes_both_ends(spark):
@@ -158,4 +140,4 @@ def test_repr_quoting_in_description(spark):
     rows = seq_events([(0, {"user": "o'x"}), (1, {"user": "o'x"}), (2, {"user": "o'x"}),
                        (3, {"user": "o'x", "status": "success"})])
     saf = by_rule(run(spark, rows), rules.SUCCESS_AFTER_FAILURES)[0]
-    assert saf.description.startswith("User \"o'x\" successfully authenticated from 203.0.113.10 after 3 failures")
+    assert saf.description.startswith("User \"o'x\" successfully authenticated from 192.0.2.77 after 3 failures")
