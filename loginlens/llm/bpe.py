@@ -56,7 +56,7 @@ class MergeAutomaton:
         """Whether the finished automaton has an arc ``token`` out of ``state``."""
         known = self.table.get((state, token))
         if known is None:
-            if len(self.table) > 10 * REMEMBERED:
+            if len(self.table) > REMEMBERED:
                 self.table.clear()
             known = self.table[state, token] = self._arc(state, token)
         return known

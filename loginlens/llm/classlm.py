@@ -49,7 +49,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [word_hashes(texts)[1:] for texts in text_slices(batch.column("text"), 8 << 20)]
+            found = [word_hashes(texts)[1:] for texts in text_slices(batch.column("text"))]
             if found:
                 words, endings = (np.concatenate(x) for x in zip(*found))
                 word, first, count = np.unique(words, return_index=True, return_counts=True)
