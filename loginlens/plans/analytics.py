@@ -197,3 +197,57 @@ def first_time_source_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     """First successful login of each account from each new source address."""
     return first_time_sources(load_events(spark, base_dir, reuse=False))
 
+
+
+def first_contacts(events: DataFrame) -> DataFrame:
+    """The first login event of every source on every host, and since when the
+    host has any; sources that come later than that are new to it."""
+    firsts = (
+        events.groupBy("hostname", "source_ip")
+        .agg(F.min(F.struct("t", *SEQ, "username", "status")).alias("_f"))
+        .select("hostname", "source_ip", "_f.*")
+    )
+    since = firsts.groupBy("hostname").agg(F.min("t").alias("_since"))
+    return firsts.join(since, "hostname").select(
+        "hostname",
+        "source_ip",
+        F.timestamp_micros("t").alias("first_seen"),
+        F.col("username").alias("first_username"),
+        F.col("status").alias("first_status"),
+        F.timestamp_micros("_since").alias("host_since"),
+    )
+
+
+def source_first_seen_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First contact of every source address with every host."""
+    return first_contacts(load_events(spark, base_dir, reuse=False))
+
+
+def silences(events: DataFrame) -> DataFrame:
+    """Runs of whole UTC hours without any event of a host, between the first and
+    the last hour of all events. Repeated deliveries don't matter."""
+    hours = events.groupBy("hostname", F.floor(F.col("t") / F.lit(HOUR_US)).alias("_hour")).agg(F.max("t").alias("_last"))
+    watch = hours.agg(F.min("_hour").alias("_from"), F.max("_hour").alias("_to"))
+    own = Window.partitionBy("hostname").orderBy("_hour")  # a row for each hour with events
+    hour = F.col("_hour")
+    after = F.struct(
+        (hour + 1).alias("start"), F.coalesce(F.lead("_hour").over(own), F.col("_to") + 1).alias("end"), F.col("_last").alias("last")
+    )
+    before = F.struct(
+        F.col("_from").alias("start"),
+        F.when(F.lag("_hour").over(own).isNull(), hour).otherwise(F.col("_from")).alias("end"),
+        F.lit(None).cast("long").alias("last"),
+    )
+    gaps = hours.join(F.broadcast(watch)).select("hostname", F.array(before, after).alias("_gaps"))  # watch is one row
+    return gaps.select("hostname", F.inline("_gaps")).filter("start < end").select(
+        "hostname",
+        F.timestamp_micros(F.col("start") * HOUR_US).alias("silent_from"),
+        F.timestamp_micros(F.col("end") * HOUR_US).alias("silent_until"),
+        (F.col("end") - F.col("start")).alias("silent_hours"),
+        F.timestamp_micros("last").alias("last_event"),
+    )
+
+
+def find_silent_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which a host logged nothing: its log may be lost or switched off."""
+    return silences(with_instant(read_auth_events(spark, base_dir)))

@@ -183,10 +183,10 @@ def first_match_per_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each alert's member events, uncapped, in (timestamp, seq) order."""
-    events = load_events(spark, base_dir)
-    settings = DEFAULT_SETTINGS
+def alert_members(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """All member events of all alerts: the alert's ``rule_id``, source, account
+    and (success after failures only) ``_host``, then the member's ``seq``,
+    ``t`` and ``is_failure``."""
     bf_w, ps_w, sw = settings.brute_force_window_us, settings.spray_window_us, settings.success_window_us
     bf = rules.brute_force_peaks(events, bf_w).filter(
         F.col("window_count") >= settings.brute_force_threshold
@@ -203,14 +203,14 @@ def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("source_ip").alias("alert_source_ip"),
         "alert_username",
         F.lit(None).cast("string").alias("_host"),
-        *SEQ, "t",
+        *SEQ, "t", F.lit(True).alias("is_failure"),
     )
     ps_rows = rules.peak_members(events, ps, ps_w).select(
         F.lit(rules.PASSWORD_SPRAY).alias("rule_id"),
         F.col("source_ip").alias("alert_source_ip"),
         F.lit(None).cast("string").alias("alert_username"),
         F.lit(None).cast("string").alias("_host"),
-        *SEQ, "t",
+        *SEQ, "t", F.lit(True).alias("is_failure"),
     )
     matches = rules.first_qualifying_success(events, sw, settings.success_failure_threshold)
     saf_rows = rules.success_members(events, matches, sw).select(
@@ -218,9 +218,14 @@ def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("source_ip").alias("alert_source_ip"),
         F.col("username").alias("alert_username"),
         F.col("hostname").alias("_host"),
-        *SEQ, "t",
+        *SEQ, "t", "is_failure",
     )
-    members = bf_rows.unionByName(ps_rows).unionByName(saf_rows)
+    return bf_rows.unionByName(ps_rows).unionByName(saf_rows)
+
+
+def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each alert's member events, uncapped, in (timestamp, seq) order."""
+    members = alert_members(load_events(spark, base_dir)).drop("is_failure")
     alert_key = ["rule_id", "alert_source_ip", "alert_username", "_host"]
     positioned = dense_positions(
         members.fillna({"alert_username": "\u0000", "_host": "\u0000"}),
@@ -238,3 +243,39 @@ def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
         F.timestamp_micros("t").alias("member_timestamp"),
         "member_position",
     )
+
+
+def minutes_of_alerts(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Failed and successful members of each ranked alert per UTC minute.
+
+    Members are counted per alert and minute before they meet the alerts, so a
+    long attack adds one row a minute to the join. A source has one alert of
+    each source rule; only success after failures also needs account and host.
+    """
+    by_login = F.col("rule_id") == rules.SUCCESS_AFTER_FAILURES
+    minute = F.timestamp_micros(F.col("t") - F.pmod("t", F.lit(60_000_000)))
+    counts = (
+        alert_members(events, settings)
+        .groupBy(
+            F.col("rule_id").alias("_rule"),
+            F.col("alert_source_ip").alias("_source"),
+            F.when(by_login, F.col("alert_username")).alias("_user"),
+            "_host",
+            minute.alias("minute"),
+        )
+        .agg(F.count_if("is_failure").alias("failures"), F.count_if(~F.col("is_failure")).alias("successes"))
+    )
+    same = (
+        (F.col("rule_id") == F.col("_rule"))
+        & (F.col("source_ip") == F.col("_source"))
+        & F.when(by_login, F.col("username")).eqNullSafe(F.col("_user"))
+        & F.when(by_login, F.col("hostnames")[0]).eqNullSafe(F.col("_host"))
+    )
+    return ranked_alerts(events, settings).join(counts, same).select(
+        "alert_rank", "rule_id", "source_ip", "username", "minute", "failures", "successes"
+    )
+
+
+def alert_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each alert unfolded: its member events per minute."""
+    return minutes_of_alerts(load_events(spark, base_dir))

@@ -47,9 +47,10 @@ def split_ready_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_ready_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected collector rows with their reason; they are also written to a
-    quarantine table, and the valid rows pass on unchanged."""
-    _, rejected = split_ready_events(read_auth_events(spark, base_dir, with_receipt=True))
+    """Rejected collector rows with their reason. They are also written to a
+    quarantine table, and the valid rows, unchanged, to a table for detection."""
+    valid, rejected = split_ready_events(read_auth_events(spark, base_dir, with_receipt=True))
+    valid.write.parquet(run_folder(spark, "checked-events"))
     path = run_folder(spark, "event-quarantine")
     rejected.write.parquet(path)
     return spark.read.parquet(path)

@@ -114,8 +114,8 @@ def classify_lines(
     """Every input line with its parse outcome.
 
     Columns: the event columns (null unless parsed), ``line`` (the stripped
-    text), ``line_status`` (``parsed``, ``empty`` or a skip reason) and
-    ``t`` (epoch microseconds).  ``raw`` of an event is its stripped line.
+    text), ``line_status`` (``parsed``, ``empty`` or a skip reason), ``t``
+    (epoch microseconds) and ``unknown_user`` (sshd knew no such account).  ``raw`` of an event is its stripped line.
     """
     year = default_year or dt.datetime.now(dt.timezone.utc).year
     x = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
@@ -175,10 +175,11 @@ def classify_lines(
         "raw": F.when(ok, line),
         "line_status": F.col("line_status"),
         "t": F.when(ok, F.col("t")),
+        "unknown_user": F.when(ok, F.col("_message").startswith(F.concat("_action", F.lit(" for invalid user ")))),
     }
     out = x.select("source_file", "line_number", "line", *[e.alias(n) for n, e in derived.items()])
     out = fence(out, list(derived))
-    return out.select(*EVENT_COLUMNS, "line", "line_status", "t")
+    return out.select(*EVENT_COLUMNS, "line", "line_status", "t", "unknown_user")
 
 
 def events_of(classified: DataFrame) -> DataFrame:

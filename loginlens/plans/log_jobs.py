@@ -28,6 +28,26 @@ def ingest_auth_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.events_of(classified_lines(spark, base_dir))
 
 
+def unknown_accounts_tried(classified: DataFrame, least_users: int = 4) -> DataFrame:
+    """Sources that try ``least_users`` or more accounts unknown to a host within
+    one UTC hour, with all the names they tried."""
+    hour = F.timestamp_micros(F.col("t") - F.pmod("t", F.lit(3_600_000_000)))
+    tried = classified.filter("unknown_user").groupBy("source_ip", "hostname", hour.alias("hour"))
+    return tried.agg(
+        F.array_sort(F.collect_set("username")).alias("usernames"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.timestamp_micros(F.min("t")).alias("first_seen"),
+        F.timestamp_micros(F.max("t")).alias("last_seen"),
+    ).filter(F.size("usernames") >= least_users).select(
+        "source_ip", "hostname", "hour", F.size("usernames").cast("long").alias("unknown_users"), "attempts", "first_seen", "last_seen", "usernames"
+    )
+
+
+def detect_username_enumeration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sources that guess account names, per host and hour."""
+    return unknown_accounts_tried(classified_lines(spark, base_dir))
+
+
 def ingestion_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines read, events parsed, lines skipped and empty lines."""
     return ingest.stats_of(classified_lines(spark, base_dir)).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loginlens.config import PARAMETER_FIELDS, DetectionSettings, first_invalid_field
 from loginlens.plans import rules
 from loginlens.plans.detection import load_events
+from loginlens.session import run_folder
 from loginlens.sources.tables import read_detection_settings
 
 
@@ -64,6 +65,8 @@ def alerts_per_setting(events: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def detect_with_each_setting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All three rules once per valid stored parameter set."""
-    events = load_events(spark, base_dir)
-    return alerts_per_setting(events, read_detection_settings(spark, base_dir))
+    """All three rules once per valid stored parameter set. The other sets are
+    written to a rejection list with their message."""
+    settings = read_detection_settings(spark, base_dir)
+    validate_settings(settings).filter("not valid").drop("valid").write.parquet(run_folder(spark, "rejected-settings"))
+    return alerts_per_setting(load_events(spark, base_dir), settings)
