@@ -63,21 +63,40 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
 
 
+def with_ngrams(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs`` but ``text``, then ``ngrams``: the text's features
+    in order, as little-endian 16-bit numbers."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, features, counts in ngram_sets(batch.column("text")):
+                own = batch.slice(first, len(counts))
+                ends = np.concatenate([[0], 2 * np.cumsum(counts)]).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(features.astype("<u2"))])
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in others), packed], names=[*others, "ngrams"])
+
+    kinds = dict(docs.dtypes)
+    return docs.mapInArrow(pack, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "ngrams binary"]))
+
+
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """How much oftener each feature is in texts of label 1, over all rows of
-    ``text, quality``."""
+    ``ngrams, quality``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, FEATURES), np.int64)
         for batch in batches:
             quality = batch.column("quality").to_numpy()
-            for first, features, counts in ngram_sets(batch.column("text")):
-                label = np.repeat(quality[first : first + len(counts)], counts)
+            for first in range(0, batch.num_rows, 1000):
+                sets = batch.column("ngrams").slice(first, 1000).to_pylist()
+                label = np.repeat(quality[first : first + 1000], [len(x) // 2 for x in sets])
+                features = np.frombuffer(b"".join(sets), "<u2")
                 seen += np.bincount(label * FEATURES + features, minlength=2 * FEATURES).reshape(2, -1)
         used = np.flatnonzero(seen.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *seen[:, used]], names=["feature", "poor", "good"])
 
-    rows = labelled.select("text", "quality").mapInArrow(count, "feature long, poor long, good long")
+    rows = labelled.select("ngrams", "quality").mapInArrow(count, "feature long, poor long, good long")
     rows = rows.groupBy("feature").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toArrow()  # FEATURES rows at most
     seen = np.ones((2, FEATURES))
     for row, name in enumerate(("poor", "good")):
@@ -127,20 +146,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_each: int = 2000) ->
     if len(totals) < 2:
         share = totals.get(1, 0) / max(sum(totals.values()), 1) if totals else 0.5
         return QualityModel(np.zeros(FEATURES), 0.0, 0.0, float(np.clip(np.log(max(share, 1e-9) / max(1 - share, 1e-9)), -30, 30)))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    ratios = log_count_ratios(labelled)
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    # the labels grow with the texts, so they are never broadcast; n-grams are shuffled, not texts
+    ratios = log_count_ratios(with_ngrams(texts).join(labels.hint("merge"), "doc_id"))
     picked = [labels.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_each) for q in (0, 1)]
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, found, counts in ngram_sets(batch.column("text")):
-                own = batch.slice(first, len(counts))
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(found, pa.int32()))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id").cast(pa.int64()), own.column("quality"), lists], names=["doc_id", "quality", "features"])
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = sample.mapInArrow(features, "doc_id long, quality long, features array<int>").toArrow().sort_by("doc_id")
-    good, sets = rows.column("quality").to_numpy() == 1, [x.values.to_numpy() for x in rows.column("features")]
+    sample = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = with_ngrams(sample).toArrow().sort_by("doc_id")
+    good, sets = rows.column("quality").to_numpy() == 1, [np.frombuffer(x, "<u2") for x in rows.column("ngrams").to_pylist()]
     back = np.arange(len(sets)) % 5 == 4
     fit = np.flatnonzero(~back)
     weights, bias = coordinate_descent([sets[i] for i in fit], ratios, np.where(good[fit], 1.0, -1.0))
