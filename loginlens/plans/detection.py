@@ -36,9 +36,8 @@ def load_events(spark: SparkSession, base_dir: str, reuse: bool = True) -> DataF
     """Prepared, deduplicated login events of a table folder.
 
     With ``reuse`` (for jobs whose plan reads the events in many branches)
-    the deduplicated events are computed once (checkpointed to the shared
-    checkpoint folder when the session names one), so the deduplication
-    shuffle runs once instead of per branch.
+    the deduplicated events are written once to the shared folder, so the
+    deduplication shuffle runs once instead of per branch.
     """
     events = prepare_events(read_auth_events(spark, base_dir))
     return materialize(events) if reuse else events

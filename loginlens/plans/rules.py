@@ -31,6 +31,7 @@ from loginlens.operators.windows import (
     trailing_distinct_count,
     window_members,
 )
+from loginlens.session import materialize
 
 BRUTE_FORCE = "SSH-BF-001"
 PASSWORD_SPRAY = "SSH-PS-002"
@@ -545,9 +546,10 @@ def rank_alerts(alerts: DataFrame) -> DataFrame:
 
     The numbering is computed without gathering all alerts in one task:
     positions are counted per severity and hour, offset by the sizes of the
-    earlier groups.
+    earlier groups. The alerts are stored first, since counting and numbering
+    both read them.
     """
-    keyed = alerts.withColumn("_sev", severity_rank(F.col("severity"))).withColumn(
+    keyed = materialize(alerts).withColumn("_sev", severity_rank(F.col("severity"))).withColumn(
         "_fs", F.unix_micros("first_seen")
     )
     return dense_positions(

@@ -38,7 +38,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several readers: checkpoint it to the shared
-    folder, which cuts the lineage and outlives the executors."""
-    ensure_context_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once for several readers: write it to the shared folder and
+    read it back. This cuts the lineage and outlives the executors, and each
+    reader scans only the columns and rows that it needs."""
+    path = run_folder(df.sparkSession, "shared")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
