@@ -146,6 +146,20 @@ def test_language_model(docs, texts):
         assert r.score < 0
 
 
+def test_less_frequent_words_have_classes_of_their_own(spark):
+    # made-up words of two kinds that take turns; all end alike, so only their neighbours tell them apart
+    pick = random.Random(5)
+    kinds = [[f"{kind}{i}ing" for i in range(900)] for kind in "ab"]
+    often = [k[:300] for k in kinds]
+    texts = [" ".join(pick.choice(pick.choice((often, kinds))[i % 2]) for i in range(200)) for _ in range(300)]
+    model = learn_classes(spark.createDataFrame([(x,) for x in texts], "text string"), classes=4)
+    a, b = (" ".join(k[i] for i in range(400, 420)) for k in kinds)
+    turns = " ".join(w for pair in zip(a.split(), b.split()) for w in pair)
+    got = by_id(score_texts(spark.createDataFrame([(1, turns), (2, f"{a} {b}")], "doc_id long, text string"), model))
+    assert math.isclose(got[1].base_score, got[2].base_score)
+    assert got[1].score > got[2].score + 20
+
+
 def test_exchange_puts_like_words_together():
     moves = np.zeros((9, 9))
     for a, b in ((range(1, 5), range(5, 9)), (range(5, 9), range(1, 5))):  # two kinds of words take turns
