@@ -7,7 +7,9 @@ anchor and form small collections of aligned texts, whose suffixes are sorted
 column by column: each round puts one more symbol in front of every text,
 carries the Burrows-Wheeler order on by a stable sort of these symbols, and
 updates the common prefixes of neighbours. A string repeats where a neighbour's
-common prefix is long enough.
+common prefix is long enough. Anchors with too many stretches for one task are
+split further: there each string goes by a hash of its own, and meets its equals
+as a neighbour in sorted rows, of which none are held.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from loginlens.llm.textarrays import BASE_INVERSE, Texts, mixed, powers, span_ha
 
 ANCHOR = 64
 
-#: Texts whose suffixes are sorted together, if no anchor has more.
+#: Texts whose suffixes are sorted together. Strings around an anchor that has more
+#: are compared by hash.
 TOGETHER = 16_384
 
 
@@ -107,8 +110,32 @@ STRETCH = "near long, text_key long, first long, last int, anchor int, stretch b
 STRETCH_TYPES = pa.schema([("near", pa.int64()), ("text_key", pa.int64()), ("first", pa.int64()), ("last", pa.int32()), ("anchor", pa.int32()), ("stretch", pa.binary()), ("copies", pa.int32())])
 
 
+def single_strings(texts: Texts, row: np.ndarray, keys: np.ndarray, near: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> pa.Table:
+    """The strings of the given runs, each dealt out by its hash and without copies.
+
+    Of equal ones only one goes on; runs of those known to repeat already are
+    dealt out by text.
+    """
+    sizes = last + 1
+    run = np.repeat(np.arange(len(row)), sizes)
+    start = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = texts.bounds[row[run]] + start
+    string = (span_hash(texts.prefix_hash(), at, at + length) ^ mixed(near.view(np.uint64))[run]).view(np.int64)
+    _, one, which, copies = np.unique(string, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(copies[which] > 1)
+    new = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(run[again], prepend=-1) != 0))
+    begin, end = again[new], again[np.append(new[1:], len(again))[: len(new)] - 1]
+    columns = [
+        (string[one], keys[run[one]], start[one], np.zeros(len(one)), np.zeros(len(one))),
+        (keys[run[begin]], keys[run[begin]], start[begin], end - begin, np.full(len(begin), 2)),
+    ]
+    by, key, first, last, copies = (np.concatenate(x) for x in zip(*columns))
+    none = np.zeros(len(by), np.int32)
+    return pa.table([by, key, first, last.astype(np.int32), none, pa.nulls(len(by), pa.binary()), copies.astype(np.int32)], schema=STRETCH_TYPES)
+
+
 def cut_stretches(length: int):
-    """Stretches around repeated anchors. Of equal ones in a batch, one goes on
+    """Stretches around repeated anchors, and single strings around crowded ones. Of equal ones in a batch, one goes on
     with the number of its copies; the others are known to repeat already and go
     on without their bytes."""
 
@@ -119,6 +146,7 @@ def cut_stretches(length: int):
             counts = np.diff(anchors.offsets.to_numpy())
             struct = anchors.flatten()
             near, place = (struct.field(i).to_numpy() for i in range(2))
+            crowded = struct.field(2).to_numpy(zero_copy_only=False)
             row_start = np.cumsum(counts) - counts
             again = np.diff(keys, prepend=keys[0]) == 0  # copies of a text come one after another
             again[0] = previous is not None and keys[0] == previous
@@ -127,6 +155,11 @@ def cut_stretches(length: int):
                 rows = np.flatnonzero(~again[texts.first : texts.first + texts.rows])
                 take = ragged(np.arange(len(near)), row_start[texts.first + rows], counts[texts.first + rows])
                 row = np.repeat(rows, counts[texts.first + rows])
+                many = crowded[take]
+                if many.any():
+                    own = place[take[many]]
+                    yield from single_strings(texts, row[many], keys[texts.first + row[many]], near[take[many]], own >> 16, (own >> 8) & 255, length).to_batches()
+                    take, row = take[~many], row[~many]
                 if not len(take):
                     continue
                 first, last, anchor = place[take] >> 16, (place[take] >> 8) & 255, place[take] & 255
@@ -180,9 +213,18 @@ def mark_repeats(length: int):
         return pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*out)], names=["text_key", "start", "end"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = STRETCH_TYPES.empty_table()
+        held = single = STRETCH_TYPES.empty_table()
         for batch in batches:
-            held = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(STRETCH_TYPES)])
+            rows = pa.Table.from_batches([batch]).cast(STRETCH_TYPES)
+            alone = rows.column("copies").to_numpy() == 0
+            if alone.any():
+                # equal strings are neighbours; the last one may have its equal in the next batch
+                single = pa.concat_tables([single.slice(max(single.num_rows - 1, 0)), rows.filter(pa.array(alone))])
+                near, key, first = (single.column(c).to_numpy() for c in ("near", "text_key", "first"))
+                same = np.concatenate([[False], near[1:] == near[:-1], [False]])
+                found = same[1:] | same[:-1]
+                yield pa.RecordBatch.from_arrays([key[found], first[found], first[found] + length], names=["text_key", "start", "end"])
+            held = pa.concat_tables([held, rows.filter(pa.array(~alone))])
             while held.num_rows > TOGETHER:
                 near = held.column("near").to_numpy()
                 ends = np.flatnonzero(np.diff(near)) + 1  # anchors stay together
@@ -234,18 +276,19 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     return kept.filter("kept_text != ''").select(*(F.col("kept_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, together: int = TOGETHER) -> DataFrame:
     """Remove each byte that a string of ``length`` bytes covers which also starts
     at another place of ``docs`` (``doc_id, text``), in the same text or another.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for each row.
     Null and empty texts have no bytes. Rows that repeat are texts of their own,
-    so from ``length`` bytes on nothing of them is left.
+    so from ``length`` bytes on nothing of them is left. Around anchors that occur
+    more than ``together`` times, strings are compared by hash.
     """
-    return _remove(docs, ["doc_id"], length, with_text=False).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return _remove(docs, ["doc_id"], length, with_text=False, together=together).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
-def _remove(docs: DataFrame, columns: list[str], length: int, with_text: bool) -> DataFrame:
+def _remove(docs: DataFrame, columns: list[str], length: int, with_text: bool, together: int = TOGETHER) -> DataFrame:
     """The given columns as ``row``, the counts, and ``kept_text`` if wanted,
     without characters that were cut in part."""
     if not ANCHOR < length <= ANCHOR + 192:
@@ -262,8 +305,8 @@ def _remove(docs: DataFrame, columns: list[str], length: int, with_text: bool) -
                 yield pa.RecordBatch.from_arrays([near.view(np.int64), keys[texts.first + row], place], names=["near", "text_key", "place"])
 
     places = stored(keyed.select("text_key", "text").mapInArrow(anchors, "near long, text_key long, place long"), "anchors")
-    repeated = places.groupBy("near").count().filter("count > 1").select("near")
-    anchored = places.join(repeated, "near").groupBy("text_key").agg(F.collect_set(F.struct("near", "place")).alias("anchors"))
+    repeated = places.groupBy("near").count().filter("count > 1").select("near", (F.col("count") > together).alias("crowded"))
+    anchored = places.join(repeated, "near").groupBy("text_key").agg(F.collect_set(F.struct("near", "place", "crowded")).alias("anchors"))
     # both joins below read one shuffle of the texts
     stretches = keyed.join(anchored, "text_key").select("text_key", "text", "anchors", "row").mapInArrow(cut_stretches(length), STRETCH)
     spans = stretches.repartition("near").sortWithinPartitions("near").mapInArrow(mark_repeats(length), "text_key long, start long, end long")

@@ -71,6 +71,10 @@ def test_repeated_strings_go(docs, texts):
         assert tuple(got[k])[1:] == (len(b), gone.sum(), runs, hashlib.sha256(left).hexdigest()), k
 
 
+def test_crowded_anchors_are_split_without_loss(docs):
+    assert by_id(remove_repeats(docs, together=3)) == by_id(remove_repeats(docs))
+
+
 def test_cut_texts_keep_their_columns(docs, texts):
     kept = without_repeats(docs)
     assert kept.columns == docs.columns
