@@ -9,11 +9,14 @@ from loginlens.llm.bpe import encode_and_decode
 from loginlens.llm.classlm import learn_classes, score_texts
 from loginlens.llm.lines import apply_rules, learn_field
 from loginlens.llm.mixing import mix_sources
+from loginlens.llm.phrases import collocations
 from loginlens.llm.quality import learn_quality, score_quality
 from loginlens.llm.repeats import remove_repeats
+from loginlens.llm.resample import resample
 from loginlens.llm.sequences import read_documents, tokenizer_file, write_sequences
 from loginlens.llm.similar import similar_components
 from loginlens.llm.topk import top_k
+from loginlens.llm.urls import ALLOW, BLOCK, judge_urls
 from loginlens.llm.warc import plan_revisits, read_archives, write_archives
 from loginlens.sources.tables import read_table
 
@@ -88,3 +91,22 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; a seventh is held out of training."""
     docs = _documents(spark, folder).select("doc_id", _fold(7, 2).alias("held_out"), "text")
     return score_texts(docs, learn_classes(docs.filter("not held_out")))
+
+
+#: What is known of whole domains and of parts of their sites.
+URL_RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (BLOCK, "example.org/en/1"), (ALLOW, "com/fr/"), (BLOCK, "com/de/"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(_documents(spark, folder))
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the benchmark's texts."""
+    return resample(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take, by rules for urls and by the reputation of hosts."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
