@@ -9,6 +9,7 @@ order is merged in step with the stream of counts: no hash table holds phrases.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -49,28 +50,41 @@ def word_windows(text: bytes, group: bytes, longest: int) -> Iterator[list[bytes
         words = words[max(0, len(words) - longest + 1) :]
 
 
-def cut_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``window, times`` for the windows of all texts (``lang, text``), combined as far
-    as a task holds them together."""
+def cut_windows(docs: DataFrame, longest: int, bounds: list[bytes], every: int = 1) -> DataFrame:
+    """``part, window, times`` for the windows of all texts (``lang, text``), combined as
+    far as a task holds them together. ``part`` is the range between ``bounds``."""
 
     def combined(windows: list[bytes]) -> pa.RecordBatch:
         counts = pa.array(windows, pa.binary()).value_counts()
         counts = counts.filter(pc.greater_equal(pc.find_substring(counts.field("values"), b"\0"), 0))
-        return pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["window", "times"])
+        counts = counts.take(pc.sort_indices(counts.field("values")))
+        window, times = counts.field("values"), counts.field("counts")
+        ends = [bisect_left(window, bound, key=lambda x: x.as_py()) for bound in bounds]
+        part = np.repeat(np.arange(len(bounds) + 1, dtype=np.int32), np.diff([0, *ends, len(window)]))
+        return pa.RecordBatch.from_arrays([part, window, times], names=["part", "window", "times"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[bytes] = []
         for batch in batches:
             for group, text in zip(batch.column("lang"), batch.column("text")):
                 for windows in word_windows(text.as_py() or b"", escaped(group.as_py()), longest):
-                    held += windows
+                    held += windows[::every]
                     if len(held) >= TOGETHER:
                         yield combined(held)
                         held = []
         yield combined(held)
 
     columns = [F.coalesce("lang", F.lit("und")).cast("binary").alias("lang"), F.col("text").cast("binary").alias("text")]
-    return docs.select(*columns).mapInArrow(cut, "window binary, times long")
+    return docs.select(*columns).mapInArrow(cut, "part int, window binary, times long")
+
+
+def range_bounds(docs: DataFrame, longest: int, ranges: int) -> list[bytes]:
+    """Windows that divide the stream into about equal ranges. They come from some texts
+    for each range and only balance the load: every window has its range, whatever they are."""
+    share = min(1.0, 20 * ranges / max(docs.count(), 1))
+    seen = cut_windows(docs.sample(share, seed=5), longest, [], every=50).select("window").distinct().toArrow()
+    windows = sorted(seen.column("window").to_pylist())
+    return sorted({windows[len(windows) * i // ranges] for i in range(1, ranges)}) if windows else []
 
 
 def runs_of(batch: pa.RecordBatch, longest: int, least: int) -> pa.RecordBatch:
@@ -113,7 +127,8 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
             if batch.num_rows:
                 yield runs_of(batch, longest, least)
 
-    ordered = cut_windows(docs, longest).repartitionByRange("window").sortWithinPartitions("window")
+    bounds = range_bounds(docs, longest, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = cut_windows(docs, longest, bounds).repartitionById(len(bounds) + 1, "part").select("window", "times").sortWithinPartitions("window")
     runs = ordered.mapInArrow(count, "run binary, total long").groupBy("run").agg(F.sum("total").alias("total"))
     plain = lambda c: F.replace(F.replace(c, F.lit("\1\1"), F.lit("\0")), F.lit("\1\2"), F.lit("\1"))
     parts = F.transform(F.split(F.decode("run", "UTF-8"), "\0"), plain)
