@@ -16,6 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.llm.storage import stored
+
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -74,7 +76,8 @@ def _shrunk(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     The strength comes from the moments of the beta-binomial distribution: the more
     the groups of one parent differ beyond chance, the less the parent counts.
     """
-    both = groups.join(parents.select(F.col(parent).alias("_parent"), F.col("share").alias("_prior")), F.col(parent) == F.col("_parent")).drop("_parent")
+    priors = parents.select(F.col(parent).alias("_parent"), F.col("share").alias("_prior"))
+    both = stored(groups.join(priors, F.col(parent) == F.col("_parent")).drop("_parent"), f"shares-by-{parent.strip('_')}")
     chance = F.col("_prior") * (1 - F.col("_prior"))
     beyond = F.pow(F.col("good") - F.col("labelled") * F.col("_prior"), 2) - F.col("labelled") * chance
     pairs = F.col("labelled") * (F.col("labelled") - 1.0) * chance
@@ -95,7 +98,7 @@ def host_reputation(hosts: DataFrame, z: float = 1.645) -> DataFrame:
     ``upper`` bounds the share from above, ``z`` standard deviations off its mean.
     """
     sums = [F.sum(c).alias(c) for c in ("labelled", "good")]
-    hosts = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))})
+    hosts = stored(hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))}), "host-outcomes")
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums).withColumn("_all", F.lit(0))
     everything = suffixes.groupBy("_all").agg(*sums).withColumn("share", (F.col("good") + 1) / (F.col("labelled") + 2))
