@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.functions.times import micros_to_ntz
+
 # Unicode white space as Python's regular expressions see it: the ASCII
 # controls \t \n \v \f \r and U+001C..U+001F, U+0085, and every space,
 # line and paragraph separator.
@@ -38,6 +40,8 @@ def _grammar(ws_chars: str) -> dict[str, str]:
     return {
         # (?d): only LF ends a line, as in Python, so "." also matches CR, U+0085, ...
         "record": rf"(?d)^({ISO_TIME}|{syslog}){ws}++({non_ws}++){ws}++sshd(?:\[[0-9]++\])?:{ws}+(.+)$",
+        # what an account ran: everything after the first COMMAND=
+        "sudo": rf"(?d)^({ISO_TIME}|{syslog}){ws}++({non_ws}++){ws}++sudo(?:\[[0-9]++\])?:{ws}+({non_ws}++) : .*?COMMAND=(.*)$",
         "attempt": (
             rf"(?d)^({'|'.join(AUTH_ACTIONS)}) for (?:invalid user )?({non_ws}+)"
             rf" from ({non_ws}++) port ([0-9]++)"
@@ -187,3 +191,28 @@ def add_event_time(
         }
     )
     return x.drop(*[c for c in x.columns if c.startswith("_tm_")])
+
+
+def _latest_year_with(leap_day: Column, year: Column) -> Column:
+    """The latest year up to ``year`` that has the day: 29 February needs a leap year."""
+    leap = year - F.pmod(year, F.lit(4))
+    century = (F.pmod(leap, F.lit(100)) == 0) & (F.pmod(leap, F.lit(400)) != 0)
+    return F.when(leap_day, F.when(century, leap - 4).otherwise(leap)).otherwise(year)
+
+
+def add_dated_time(df: DataFrame, time_col: str, received_col: str, out: str, ahead_us: int = 86_400_000_000) -> DataFrame:
+    """Add ``out``, the instant (epoch microseconds) of a syslog time without a year.
+
+    It is the latest one written so that lies at most ``ahead_us`` after the line was
+    received, since clocks may run ahead. Null where the receipt is unknown or no
+    year has such a day.
+    """
+    limit = F.unix_micros(received_col) + ahead_us
+    leap_day = F.col(time_col).rlike(r"^Feb\s+29\b")
+    last_year = F.year(micros_to_ntz(limit))
+    x = df.withColumn("_year", _latest_year_with(leap_day, last_year))
+    x = add_event_time(x, time_col, "_year", "_latest", "_offset")
+    x = x.withColumn("_year", _latest_year_with(leap_day, F.col("_year") - 1))
+    x = add_event_time(x, time_col, "_year", "_earlier", "_offset")
+    dated = F.when(F.col("_latest") <= limit, F.col("_latest")).otherwise(F.col("_earlier"))
+    return x.withColumn(out, F.when(F.col(received_col).isNotNull(), dated)).drop("_year", "_latest", "_earlier", "_offset")

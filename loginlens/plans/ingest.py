@@ -92,6 +92,23 @@ def auth_attempts(lines: DataFrame) -> DataFrame:
     )
 
 
+def sudo_commands(lines: DataFrame, manifest: DataFrame | None = None, default_year: int | None = None) -> DataFrame:
+    """``source_file, line_number, hostname, username, t, command`` of every line in
+    which sudo notes a command. Lines with impossible times are left out."""
+    year = default_year or dt.datetime.now(dt.timezone.utc).year
+    x = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
+    x = x.filter(F.col("line").contains("COMMAND=")).withColumn("_run", split_grammar(F.col("line"), "sudo", 4))
+    x = x.filter(F.col("_run").isNotNull()).withColumns(
+        {"_time_text": F.col("_run")[0], "hostname": F.col("_run")[1], "username": F.col("_run")[2], "command": F.col("_run")[3]}
+    )
+    if manifest is not None:
+        x = x.join(file_years(manifest, year), "source_file", "left")
+    else:
+        x = x.withColumn("_year", F.lit(None).cast("int"))
+    x = add_event_time(x.withColumn("_year", F.coalesce("_year", F.lit(year))), "_time_text", "_year", "t", "_offset")
+    return fence(x.select("source_file", "line_number", "hostname", "username", "t", "command"), ["t"]).filter("t is not null")
+
+
 def port_value(port_text) -> F.Column:
     """Decimal value of a digit string when it is 1..65535, else null; any
     length is handled without overflow."""
