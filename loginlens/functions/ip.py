@@ -93,9 +93,12 @@ def add_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     x = x.withColumns(
         {
             "_ip_n": n,
-            "_ip_interior": F.filter(
-                F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-                lambda i: (i <= n - 2) & (F.try_element_at(parts, i + 1) == ""),
+            "_ip_interior": F.when(
+                parts.isNotNull(),
+                F.filter(
+                    F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
+                    lambda i: (i <= n - 2) & (F.try_element_at(parts, i + 1) == ""),
+                ),
             ),
             "_ip_first_empty": F.try_element_at(parts, F.lit(1)) == "",
             "_ip_last_empty": F.try_element_at(parts, F.lit(-1)) == "",
@@ -154,7 +157,7 @@ def add_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
             F.when(better, cl).otherwise(acc["bl"]).alias("bl"),
         )
 
-    x = x.withColumn("_ip_run", F.aggregate(F.sequence(F.lit(0), F.lit(7)), init, step))
+    x = x.withColumn("_ip_run", F.when(hextets.isNotNull(), F.aggregate(F.sequence(F.lit(0), F.lit(7)), init, step)))
     bs, bl = F.col("_ip_run.bs"), F.col("_ip_run.bl")
     compressed = F.concat(
         F.array_join(F.slice(hextets, 1, F.greatest(bs, F.lit(0))), ":"),

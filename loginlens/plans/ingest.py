@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loginlens.functions.ip import add_canonical_ip
@@ -29,6 +29,7 @@ from loginlens.functions.sshd import (
     strip_terminators,
 )
 from loginlens.operators.fence import fence
+from loginlens.session import materialize
 
 EVENT_COLUMNS = [
     "source_file",
@@ -126,14 +127,18 @@ def auth_method(action) -> F.Column:
 
 
 def classify_lines(
-    lines: DataFrame, manifest: DataFrame | None = None, default_year: int | None = None
+    lines: DataFrame, manifest: DataFrame | None = None, default_year: int | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Every input line with its parse outcome.
 
     Columns: the event columns (null unless parsed), ``line`` (the stripped
     text), ``line_status`` (``parsed``, ``empty`` or a skip reason), ``t``
     (epoch microseconds) and ``unknown_user`` (sshd knew no such account).  ``raw`` of an event is its stripped line.
+
+    ``partitions`` deals the lines out anew before they are parsed, for tables
+    stored in fewer row groups than there are cores.
     """
+    lines = lines.repartition(partitions) if partitions else lines
     year = default_year or dt.datetime.now(dt.timezone.utc).year
     x = lines.select("source_file", "line_number", strip_terminators(F.col("raw")).alias("line"))
     if manifest is not None:
@@ -211,15 +216,41 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
     )
 
 
-def stats_of(classified: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Lines read, parsed, skipped and empty (optionally per ``by``)."""
+def write_events(classified: DataFrame, root: str) -> DataFrame:
+    """Write the parsed events to ``root/events`` and return them read back. The lines
+    are counted on the way, for the one row of ``root/counts``."""
+    spark, seen = classified.sparkSession, Observation()
+    events = events_of(classified.observe(seen, *line_counts()))
+    events.write.parquet(f"{root}/events")
+    counts = {name: seen.get[name] for name in ("total_lines", "parsed_events", "skipped_lines", "empty_lines")}
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)).write.parquet(f"{root}/counts")
+    return spark.read.schema(events.schema).parquet(f"{root}/events")
+
+
+def write_quarantine(classified: DataFrame, root: str) -> DataFrame:
+    """Write the events and, beside them, the rejected lines to ``root/quarantine``;
+    returns the latter read back."""
+    classified = materialize(classified)
+    write_events(classified, root)
+    rejected = quarantine_of(classified)
+    rejected.write.parquet(f"{root}/quarantine")
+    return classified.sparkSession.read.schema(rejected.schema).parquet(f"{root}/quarantine")
+
+
+def line_counts() -> list[Column]:
+    """Lines read, parsed, skipped and empty, as aggregates of classified lines."""
     status = F.col("line_status")
-    aggs = [
+    return [
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(status == PARSED).alias("parsed_events"),
         F.count_if(~status.isin(PARSED, EMPTY)).alias("skipped_lines"),
         F.count_if(status == EMPTY).alias("empty_lines"),
     ]
+
+
+def stats_of(classified: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Lines read, parsed, skipped and empty (optionally per ``by``)."""
+    aggs = line_counts()
     if by:
         aggs += [F.timestamp_micros(F.min("t")).alias("first_event"), F.timestamp_micros(F.max("t")).alias("last_event")]
         return classified.groupBy(*by).agg(*aggs)

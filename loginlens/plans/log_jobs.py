@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.ip import add_canonical_ip
 from loginlens.plans import ingest
+from loginlens.session import run_folder
 from loginlens.sources.tables import read_log_files, read_log_lines
 
 # Year for syslog times of files the manifest gives no year for.
@@ -19,13 +20,20 @@ DEFAULT_YEAR = 2026
 
 def classified_lines(spark: SparkSession, base_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     return ingest.classify_lines(
-        read_log_lines(spark, base_dir), read_log_files(spark, base_dir), default_year
+        read_log_lines(spark, base_dir), read_log_files(spark, base_dir), default_year, line_partitions(spark)
     )
 
 
+def line_partitions(spark: SparkSession) -> int | None:
+    """The setting ``spark.loginlens.linePartitions``: into how many parts log lines
+    are dealt before they are parsed. Unset, they stay as they are stored."""
+    set_to = spark.conf.get("spark.loginlens.linePartitions", None)
+    return int(set_to) if set_to else None
+
+
 def ingest_auth_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed login events parsed from every log line; bad lines are skipped."""
-    return ingest.events_of(classified_lines(spark, base_dir))
+    """Parse every log line into the events table, skipping bad lines, and count them."""
+    return ingest.write_events(classified_lines(spark, base_dir), run_folder(spark, "ingested-lines"))
 
 
 def unknown_accounts_tried(classified: DataFrame, least_users: int = 4) -> DataFrame:
@@ -61,8 +69,9 @@ def ingestion_stats_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every non-empty line that yields no event, with its first failing check."""
-    return ingest.quarantine_of(classified_lines(spark, base_dir))
+    """Every non-empty line that yields no event, with its first failing check, in a
+    table beside the events."""
+    return ingest.write_quarantine(classified_lines(spark, base_dir), run_folder(spark, "ingested-lines"))
 
 
 def drop_blank_lines(spark: SparkSession, base_dir: str) -> DataFrame:

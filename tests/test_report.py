@@ -10,7 +10,7 @@ import pytest
 from loginlens.config import DetectionSettings
 from loginlens.operators.events import prepare_events
 from loginlens.plans import ingest, rules
-from loginlens.plans.report import run_ssh_auth_report
+from loginlens.plans.report import latest_report, run_ssh_auth_report
 from loginlens.sources.tables import read_log_files, read_log_lines
 
 
@@ -36,3 +36,25 @@ def test_report_tables_agree(spark, sf001):
 def test_bad_parameters_fail_before_reading():
     with pytest.raises(ValueError, match="spray_window_minutes must be at least 1"):
         DetectionSettings(spray_window_minutes=0)
+
+
+def test_a_second_run_replaces_the_first(spark):
+    lines = lambda *texts: spark.createDataFrame([("f", n, x) for n, x in enumerate(texts)], "source_file string, line_number long, raw string")
+    attempt = "2031-03-14T09:00:00Z web-3 sshd[7]: Failed password for root from 192.0.2.1 port 22 ssh2"  # made up
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"report-{uuid.uuid4().hex[:8]}")
+    assert latest_report(spark, out, "daily") is None
+    for texts in ([attempt], [attempt, "", "# note", attempt], []):
+        _, paths = run_ssh_auth_report(spark, lines(*texts), None, out, run_id="daily")
+        assert latest_report(spark, out, "daily") == paths
+        s = spark.read.parquet(paths.summary).first()
+        assert (s.total_lines, s.parsed_events, s.skipped_lines) == (len(texts), texts.count(attempt), texts.count("# note"))
+
+
+def test_written_events_and_rejected_lines(spark):
+    good = "2031-03-14T09:00:00Z web-3 sshd[7]: Accepted publickey for ana from 2001:DB8::1 port 22 ssh2\r"  # made up
+    lines = spark.createDataFrame([("f", n, x) for n, x in enumerate([good, "", "\r", " ", good])], "source_file string, line_number long, raw string")
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"lines-{uuid.uuid4().hex[:8]}")
+    rejected = ingest.write_quarantine(ingest.classify_lines(lines, partitions=3), root)
+    assert [tuple(r) for r in rejected.collect()] == [("f", 3, " ", "not_sshd")]
+    assert sorted(r.line_number for r in spark.read.parquet(f"{root}/events").collect()) == [0, 4]
+    assert tuple(spark.read.parquet(f"{root}/counts").first()) == (5, 2, 1, 2)

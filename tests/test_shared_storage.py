@@ -24,6 +24,13 @@ def test_unpublished_attempts_are_never_read(spark):
     assert sorted((r.batch, r.n) for r in got) == [(0, 1), (0, 2), (0, 3), (10, 4)]
 
 
+def test_one_of_several_writers_publishes_a_batch(spark):
+    marker = os.path.join(run_folder(spark, "markers"), "published", "7")
+    assert [storage.publish(spark, marker, name) for name in ("first", "second")] == [True, False]
+    assert [r.value for r in spark.read.text(marker).collect()] == ["first"]
+    assert storage.names_in(spark, os.path.dirname(marker)) == ["7"]
+
+
 def test_a_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(600)] + [(900, 901), (950, None)], "a long, b long")
     got = {r.node: r.component for r in connected_components(chain).collect()}
