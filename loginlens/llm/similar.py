@@ -98,21 +98,21 @@ def _profile(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             none = pa.nulls(len(parts), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.nulls(len(parts), kind), none, none, none, pa.array(np.arange(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts])], names=names)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), "<u2").astype(np.int64)
         if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()])], names=["part", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([frequency_levels(x).tobytes() for x in sums.values()])], names=["part", "levels"])
 
     kind = dict(docs.dtypes)["doc_id"]
     rows = stored(docs.mapInArrow(profile, f"doc_id {kind}, row_key long, node long, size long, part int, counts binary"), "gram-profile")
-    sums = rows.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(add, "part int, counts binary").toArrow()
-    counts = np.zeros((COUNTERS // TOGETHER, TOGETHER), np.int64)
-    for part, row in zip(sums.column("part").to_pylist(), sums.column("counts")):
-        counts[part] = np.frombuffer(row.as_buffer(), np.int64)
-    return rows.filter("part is null").drop("part", "counts"), frequency_levels(counts.ravel())
+    parts = rows.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(level, "part int, levels binary").toArrow()
+    levels = np.zeros((COUNTERS // TOGETHER, TOGETHER), np.uint8)
+    for part, row in zip(parts.column("part").to_pylist(), parts.column("levels")):
+        levels[part] = np.frombuffer(row.as_buffer(), np.uint8)
+    return rows.filter("part is null").drop("part", "counts"), levels.ravel()
 
 
 def _possible(size, place, other_size, other_place, percent: int):
@@ -275,10 +275,16 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     compared = (docs, profile, levels, width, percent)
     near = meetings.filter("node != typical").select(F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b")).distinct()
     links = _links(near, *compared)
-    components = connected_components(links)
+    components = stored(connected_components(links), "first-components")
     more = _links(_strangers(meetings, components, percent), *compared)
-    components = connected_components(links.unionByName(more)).withColumnRenamed("node", "_node")
+    # links found later join whole components, so only these are gone through again
+    for side in "ab":
+        known = components.select(F.col("node").alias("_node"), "component")
+        more = more.join(known, F.col(side) == F.col("_node"), "left").withColumn(side, F.coalesce("component", side)).drop("_node", "component")
+    merged = connected_components(more).select(F.col("node").alias("_first"), F.col("component").alias("_merged"))
+    components = components.select(F.col("node").alias("_node"), "component")
     placed = profile.join(components, F.col("node") == F.col("_node"), "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.join(merged, F.col("component") == F.col("_first"), "left").withColumn("component", F.coalesce("_merged", "component"))
     full = F.col("size") > 0
     least = placed.filter(full).groupBy(F.col("component").alias("_component")).agg(F.min("doc_id").alias("_least"))
     return placed.join(least, full & (F.col("component") == F.col("_component")), "left").select(
