@@ -32,6 +32,9 @@ ANCHOR = 64
 #: are compared by hash.
 TOGETHER = 16_384
 
+#: Words of 64 bits in the table of texts that may hold a repeated string.
+FILTER_WORDS = 1 << 17
+
 
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` consecutive values."""
@@ -269,6 +272,17 @@ def drop_spans(with_text: bool):
     return cut
 
 
+def marked_among(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``marked``: whether a row's ``text_key`` may be one of ``keys``. The table
+    behind it has at most ``FILTER_WORDS`` rows; with very many keys it lets more rows
+    through, but never drops one."""
+    spot = F.pmod("text_key", F.lit(FILTER_WORDS))
+    place = "cast(shiftrightunsigned(text_key, 58) as int)"
+    table = keys.groupBy(spot.alias("_spot")).agg(F.bit_or(F.expr(f"shiftleft(1L, {place})")).alias("_bits"))
+    found = F.coalesce(F.expr(f"shiftrightunsigned(_bits, {place}) & 1 = 1"), F.lit(False))
+    return keyed.join(F.broadcast(table), spot == F.col("_spot"), "left").withColumn("marked", found).drop("_spot", "_bits")
+
+
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with what ``remove_repeats`` leaves of each ``text``; texts of
     which nothing is left go. Other columns stay as they are."""
@@ -306,8 +320,10 @@ def _remove(docs: DataFrame, columns: list[str], length: int, with_text: bool, t
 
     places = stored(keyed.select("text_key", "text").mapInArrow(anchors, "near long, text_key long, place long"), "anchors")
     repeated = places.groupBy("near").count().filter("count > 1").select("near", (F.col("count") > together).alias("crowded"))
-    anchored = places.join(repeated, "near").groupBy("text_key").agg(F.collect_set(F.struct("near", "place", "crowded")).alias("anchors"))
-    # both joins below read one shuffle of the texts
+    anchored = stored(places.join(repeated, "near").groupBy("text_key").agg(F.collect_set(F.struct("near", "place", "crowded")).alias("anchors")), "repeated-anchors")
+    # texts without a repeated anchor stay where they are; both joins below read one shuffle of the others
+    keyed = marked_among(keyed, anchored)
+    alone, keyed = keyed.filter("not marked").drop("marked"), keyed.filter("marked").drop("marked")
     stretches = keyed.join(anchored, "text_key").select("text_key", "text", "anchors", "row").mapInArrow(cut_stretches(length), STRETCH)
     spans = stretches.repartition("near").sortWithinPartitions("near").mapInArrow(mark_repeats(length), "text_key long, start long, end long")
     size = F.octet_length("text").cast("long")
@@ -315,4 +331,6 @@ def _remove(docs: DataFrame, columns: list[str], length: int, with_text: bool, t
     spans = spans.unionByName(copies.select("text_key", F.lit(0).cast("long").alias("start"), "end"))
     by_text = spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = f"row {dict(keyed.dtypes)['row']}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (", kept_text string" if with_text else "")
-    return keyed.join(by_text, "text_key", "left").select("row", "text", "spans").mapInArrow(drop_spans(with_text), schema)
+    spanned = keyed.join(by_text, "text_key", "left").select("row", "text", "spans")
+    alone = alone.select("row", "text", F.lit(None).cast(dict(spanned.dtypes)["spans"]).alias("spans"))
+    return spanned.unionByName(alone).mapInArrow(drop_spans(with_text), schema)
