@@ -14,7 +14,7 @@ import numpy as np
 from loginlens.llm.textarrays import SPACE, Texts, span_hash
 
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 
 def ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
