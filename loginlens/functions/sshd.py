@@ -216,3 +216,9 @@ def add_dated_time(df: DataFrame, time_col: str, received_col: str, out: str, ah
     x = add_event_time(x, time_col, "_year", "_earlier", "_offset")
     dated = F.when(F.col("_latest") <= limit, F.col("_latest")).otherwise(F.col("_earlier"))
     return x.withColumn(out, F.when(F.col(received_col).isNotNull(), dated)).drop("_year", "_latest", "_earlier", "_offset")
+
+
+def words(line: Column) -> Column:
+    """The runs of characters other than white space in a line; an empty text may come
+    first or last."""
+    return F.split(line, f"[{_WS_UNICODE}]+", -1)

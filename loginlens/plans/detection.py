@@ -185,7 +185,7 @@ def first_match_per_identity(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_members(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """All member events of all alerts: the alert's ``rule_id``, source, account
     and (success after failures only) ``_host``, then the member's ``seq``,
-    ``t`` and ``is_failure``."""
+    ``t``, ``is_failure``, ``hostname`` and ``username``."""
     bf_w, ps_w, sw = settings.brute_force_window_us, settings.spray_window_us, settings.success_window_us
     bf = rules.brute_force_peaks(events, bf_w).filter(
         F.col("window_count") >= settings.brute_force_threshold
@@ -202,14 +202,14 @@ def alert_members(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTI
         F.col("source_ip").alias("alert_source_ip"),
         "alert_username",
         F.lit(None).cast("string").alias("_host"),
-        *SEQ, "t", F.lit(True).alias("is_failure"),
+        *SEQ, "t", F.lit(True).alias("is_failure"), "hostname", "username",
     )
     ps_rows = rules.peak_members(events, ps, ps_w).select(
         F.lit(rules.PASSWORD_SPRAY).alias("rule_id"),
         F.col("source_ip").alias("alert_source_ip"),
         F.lit(None).cast("string").alias("alert_username"),
         F.lit(None).cast("string").alias("_host"),
-        *SEQ, "t", F.lit(True).alias("is_failure"),
+        *SEQ, "t", F.lit(True).alias("is_failure"), "hostname", "username",
     )
     matches = rules.first_qualifying_success(events, sw, settings.success_failure_threshold)
     saf_rows = rules.success_members(events, matches, sw).select(
@@ -217,14 +217,14 @@ def alert_members(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTI
         F.col("source_ip").alias("alert_source_ip"),
         F.col("username").alias("alert_username"),
         F.col("hostname").alias("_host"),
-        *SEQ, "t", "is_failure",
+        *SEQ, "t", "is_failure", "hostname", "username",
     )
     return bf_rows.unionByName(ps_rows).unionByName(saf_rows)
 
 
 def alert_member_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each alert's member events, uncapped, in (timestamp, seq) order."""
-    members = alert_members(load_events(spark, base_dir)).drop("is_failure")
+    members = alert_members(load_events(spark, base_dir)).drop("is_failure", "hostname", "username")
     alert_key = ["rule_id", "alert_source_ip", "alert_username", "_host"]
     positioned = dense_positions(
         members.fillna({"alert_username": "\u0000", "_host": "\u0000"}),
