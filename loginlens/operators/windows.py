@@ -87,23 +87,20 @@ def trailing_count(
     out: str = "window_count",
     t_col: str = "t",
     bucket_us: int | None = None,
-    keep_bucket: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """For each row, the number of rows of its key in ``[t - W, t]``.
 
-    Rows at equal times all count, the row itself included.  With
-    ``keep_bucket`` the home ``_bucket`` stays, and the result keeps its
-    ``(key, _bucket)`` partitioning for a later :func:`window_members`.
+    Rows at equal times all count, the row itself included.  With ``weight``
+    each row stands for that many.
     """
     bucket_us = bucket_us or bucket_length(window_us)
     x = with_time_buckets(rows, window_us, bucket_us, t_col)
     spec = Window.partitionBy(*keys, BUCKET).orderBy(t_col)
-    upto = F.count(F.lit(1)).over(spec.rangeBetween(Window.unboundedPreceding, 0))
-    before = F.count(F.lit(1)).over(
-        spec.rangeBetween(Window.unboundedPreceding, -(window_us + 1))
-    )
-    result = x.withColumn(out, upto - F.coalesce(before, F.lit(0))).filter(F.col(HOME)).drop(HOME)
-    return result if keep_bucket else result.drop(BUCKET)
+    number = F.sum(weight) if weight else F.count(F.lit(1))
+    upto = number.over(spec.rangeBetween(Window.unboundedPreceding, 0))
+    before = number.over(spec.rangeBetween(Window.unboundedPreceding, -(window_us + 1)))
+    return x.withColumn(out, upto - F.coalesce(before, F.lit(0))).filter(F.col(HOME)).drop(HOME, BUCKET)
 
 
 def trailing_distinct_count(
@@ -115,10 +112,10 @@ def trailing_distinct_count(
     count_out: str = "window_count",
     t_col: str = "t",
     bucket_us: int | None = None,
-    keep_bucket: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """For each row, the exact number of distinct ``value_col`` values and of
-    rows of its key in ``[t - W, t]``.
+    rows of its key in ``[t - W, t]``; with ``weight`` each row stands for that many.
 
     Each row adds its value at ``t`` and removes it at the earlier of the
     next row with the same key and value and ``t + W + 1``; it adds one row
@@ -129,22 +126,22 @@ def trailing_distinct_count(
     x = with_time_buckets(rows, window_us, bucket_us, t_col)
     t = F.col(t_col)
     gone = t + F.lit(window_us + 1)
+    number = (F.col(weight) if weight else F.lit(1)).cast("long")
     nxt = F.lead(t_col).over(Window.partitionBy(*keys, BUCKET, value_col).orderBy(t_col))
     x = x.withColumn("_value_gone", F.least(F.coalesce(nxt, gone), gone))
     deltas = F.array(
-        F.struct(t.alias("_at"), F.lit(1).alias("_dv"), F.lit(1).alias("_dc"), F.lit(True).alias("_real")),
-        F.struct(F.col("_value_gone").alias("_at"), F.lit(-1).alias("_dv"), F.lit(0).alias("_dc"), F.lit(False).alias("_real")),
-        F.struct(gone.alias("_at"), F.lit(0).alias("_dv"), F.lit(-1).alias("_dc"), F.lit(False).alias("_real")),
+        F.struct(t.alias("_at"), F.lit(1).alias("_dv"), number.alias("_dc"), F.lit(True).alias("_real")),
+        F.struct(F.col("_value_gone").alias("_at"), F.lit(-1).alias("_dv"), F.lit(0).cast("long").alias("_dc"), F.lit(False).alias("_real")),
+        F.struct(gone.alias("_at"), F.lit(0).alias("_dv"), (-number).alias("_dc"), F.lit(False).alias("_real")),
     )
     y = x.withColumn("_d", F.explode(deltas)).select("*", "_d.*").drop("_d", "_value_gone")
     spec = Window.partitionBy(*keys, BUCKET).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    result = (
+    return (
         y.withColumn(distinct_out, F.sum("_dv").over(spec).cast("long"))
         .withColumn(count_out, F.sum("_dc").over(spec).cast("long"))
         .filter(F.col("_real") & F.col(HOME))
-        .drop("_at", "_dv", "_dc", "_real", HOME)
+        .drop("_at", "_dv", "_dc", "_real", HOME, BUCKET)
     )
-    return result if keep_bucket else result.drop(BUCKET)
 
 
 def peak_window(
@@ -204,29 +201,6 @@ def window_members(
     ).drop(BUCKET)
 
 
-def first_k_by(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value_col: str,
-    k: int,
-    out: str,
-) -> DataFrame:
-    """The first ``k`` values of each group in ``order_cols`` order, as an array.
-
-    ``row_number() <= k`` is planned as a partial group limit before the
-    shuffle, so at most ``k`` rows per group and map task move.
-    """
-    spec = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    top = rows.withColumn("_rn", F.row_number().over(spec)).filter(F.col("_rn") <= k)
-    return top.groupBy(*group_cols).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.col(value_col).alias("_v")))),
-            lambda s: s["_v"],
-        ).alias(out)
-    )
-
-
 def lookback_count(
     rows: DataFrame,
     keys: Sequence[str],

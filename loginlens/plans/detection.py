@@ -123,16 +123,16 @@ def sliding_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _peak_summary(events: DataFrame, window_us: int) -> DataFrame:
+def _busiest(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each source's busiest brute-force window, and the failures in it."""
+    window_us = DEFAULT_SETTINGS.brute_force_window_us
     peaks = rules.brute_force_peaks(events, window_us)
-    members = rules.peak_members(events, peaks, window_us)
-    return peaks, members
+    return peaks, rules.peak_members(events, peaks, window_us)
 
 
 def peak_failure_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each source's busiest 5-minute failure window (earliest on ties)."""
-    events = load_events(spark, base_dir)
-    peaks, members = _peak_summary(events, DEFAULT_SETTINGS.brute_force_window_us)
+    peaks, members = _busiest(load_events(spark, base_dir))
     first = members.groupBy("source_ip").agg(F.min("t").alias("_first"))
     return peaks.join(first, "source_ip").select(
         "source_ip",
@@ -145,8 +145,7 @@ def peak_failure_window(spark: SparkSession, base_dir: str) -> DataFrame:
 def summarize_peak_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, first/last time, users, hosts and single user of each peak window."""
     events = load_events(spark, base_dir)
-    _, members = _peak_summary(events, DEFAULT_SETTINGS.brute_force_window_us)
-    return rules.summarize_members(members, ["source_ip"]).select(
+    return rules.member_summary(_busiest(events)[1], events, ["source_ip"]).select(
         "source_ip", "event_count", "first_seen", "last_seen", "unique_users", "hostnames", "username"
     )
 
@@ -154,8 +153,7 @@ def summarize_peak_window(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten raw lines of each source's peak window."""
     events = load_events(spark, base_dir)
-    _, members = _peak_summary(events, DEFAULT_SETTINGS.brute_force_window_us)
-    return rules.first_k_by(members, ["source_ip"], ["t", *SEQ], "raw", rules.EVIDENCE_LIMIT, "evidence")
+    return rules.evidence_lines(_busiest(events)[1], events, ["source_ip"])
 
 
 def lookback_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:

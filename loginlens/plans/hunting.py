@@ -66,7 +66,7 @@ def low_and_slow(events: DataFrame, threshold: int, window_minutes: int) -> Data
         F.col("window_count") >= DEFAULT_SETTINGS.brute_force_threshold
     )
     slow = peaks.join(fast.select("source_ip"), "source_ip", "left_anti")
-    summary = rules.summarize_members(rules.peak_members(events, slow, w), ["source_ip"])
+    summary = rules.member_summary(rules.peak_members(events, slow, w), events, ["source_ip"])
     return summary.select("source_ip", "first_seen", "last_seen", "event_count", "hostnames", "unique_users")
 
 

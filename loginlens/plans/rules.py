@@ -24,7 +24,6 @@ from loginlens.functions.text import python_repr
 from loginlens.operators.events import IDENTITY, SEQ, failures
 from loginlens.operators.ordering import dense_positions
 from loginlens.operators.windows import (
-    first_k_by,
     lookback_count,
     peak_window,
     trailing_count,
@@ -114,7 +113,7 @@ HIT_COLUMNS = [
 ]
 
 _NARROW = ["source_ip", "t", "username", *SEQ]
-_MEMBER = ["source_ip", "t", "username", "hostname", "raw", "utc_offset_minutes", *SEQ]
+_MEMBER = ["source_ip", "t", "username", "hostname", "utc_offset_minutes", *SEQ]
 
 
 # ---------------------------------------------------------------- source rules
@@ -158,53 +157,40 @@ def sliding_distinct_users(events: DataFrame, window_us: int) -> DataFrame:
     )
 
 
+def scored_instants(events: DataFrame, window_us: int, spray: bool = False) -> DataFrame:
+    """Failures of each source per instant (for spraying also per account), with their
+    trailing-window scores and the seq of the first of them.
+
+    All failures of one instant have the same window. Counting them before the shuffle
+    keeps a burst within one second a single row, however many failures it has.
+    """
+    by = ["source_ip", "t", "username"] if spray else ["source_ip", "t"]
+    instants = failures(events).groupBy(*by).agg(F.count(F.lit(1)).alias("_failures"), F.min(F.struct(*SEQ)).alias("_first_seq"))
+    if spray:
+        return trailing_distinct_count(instants, ["source_ip"], "username", window_us, distinct_out="distinct_users", weight="_failures")
+    return trailing_count(instants, ["source_ip"], window_us, weight="_failures")
+
+
+def _peaks(scored: DataFrame, score_cols: list[str]) -> DataFrame:
+    peaks = peak_window(scored, ["source_ip"], score_cols, extra_aggs=[F.min("_first_seq").alias("_first_seq")])
+    return peaks.withColumns({"tie_file": F.col("_first_seq.source_file"), "tie_line": F.col("_first_seq.line_number")}).drop("_first_seq")
+
+
 def brute_force_peaks(events: DataFrame, window_us: int) -> DataFrame:
-    """Per source: ``window_end`` (micros) and ``window_count`` of its busiest window."""
-    return peak_window(sliding_failure_counts(events, window_us), ["source_ip"], ["window_count"])
+    """Per source: ``window_end`` (micros) and ``window_count`` of its busiest window,
+    and the seq of its first failure (``tie_file``, ``tie_line``)."""
+    return _peaks(scored_instants(events, window_us), ["window_count"])
 
 
 def spray_peaks(events: DataFrame, window_us: int) -> DataFrame:
-    """Per source: the window with most distinct users, then most failures."""
-    return peak_window(
-        sliding_distinct_users(events, window_us), ["source_ip"], ["distinct_users", "window_count"]
-    )
+    """Per source: the window with most distinct users, then most failures, and the
+    seq of its first failure."""
+    return _peaks(scored_instants(events, window_us, spray=True), ["distinct_users", "window_count"])
 
 
 def peak_members(events: DataFrame, peaks: DataFrame, window_us: int) -> DataFrame:
-    """The failures inside each source's chosen window, with their raw lines."""
-    return window_members(
-        peaks.select("source_ip", "window_end"),
-        failures(events).select(*_MEMBER),
-        ["source_ip"],
-        window_us,
-    )
-
-
-def summarize_members(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, first/last member (time and offset), sorted distinct users and
-    hosts, the single user if there is one, and the first ten raw lines."""
-    first = F.min(F.struct("t", *SEQ, "utc_offset_minutes"))
-    last = F.max(F.struct("t", *SEQ, "utc_offset_minutes"))
-    summary = members.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        first.alias("_first"),
-        last.alias("_last"),
-        F.array_sort(F.collect_set("username")).alias("unique_users"),
-        F.array_sort(F.collect_set("hostname")).alias("hostnames"),
-    )
-    evidence = first_k_by(members, keys, ["t", *SEQ], "raw", EVIDENCE_LIMIT, "evidence")
-    return summary.join(evidence, on=keys, how="inner").select(
-        *keys,
-        "event_count",
-        F.timestamp_micros("_first.t").alias("first_seen"),
-        F.timestamp_micros("_last.t").alias("last_seen"),
-        F.col("_first.utc_offset_minutes").alias("first_offset"),
-        F.col("_last.utc_offset_minutes").alias("last_offset"),
-        "unique_users",
-        "hostnames",
-        F.when(F.size("unique_users") == 1, F.col("unique_users")[0]).alias("username"),
-        "evidence",
-    )
+    """The failures inside each source's chosen window, without their raw text."""
+    return window_members(peaks.select("source_ip", "window_end"), failures(events).select(*_MEMBER), ["source_ip"], window_us)
 
 
 def evidence_lines(members: DataFrame, events: DataFrame, keys: list[str], k: int = EVIDENCE_LIMIT) -> DataFrame:
@@ -225,8 +211,9 @@ def evidence_lines(members: DataFrame, events: DataFrame, keys: list[str], k: in
 
 
 def member_summary(members: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
-    """:func:`summarize_members` for narrow members (no raw text), fetching
-    the evidence text for the first ten only."""
+    """Count, first/last member (time and offset), sorted distinct users and
+    hosts, the single user if there is one, and the first ten raw lines, whose
+    text alone is fetched from ``events``."""
     first = F.min(F.struct("t", *SEQ, "utc_offset_minutes"))
     last = F.max(F.struct("t", *SEQ, "utc_offset_minutes"))
     summary = members.groupBy(*keys).agg(
@@ -250,103 +237,42 @@ def member_summary(members: DataFrame, events: DataFrame, keys: list[str]) -> Da
     )
 
 
-_PAYLOAD = ["source_ip", "t", "username", "hostname", "utc_offset_minutes", *SEQ]
-
-
-def scored_failures(events: DataFrame, window_us: int, spray: bool = False) -> DataFrame:
-    """Every failure with its trailing-window scores, still partitioned by
-    ``(source_ip, _bucket)`` and carrying what the alert summary needs."""
-    rows = failures(events).select(*_PAYLOAD)
-    if spray:
-        return trailing_distinct_count(
-            rows, ["source_ip"], "username", window_us, distinct_out="distinct_users", keep_bucket=True
-        )
-    return trailing_count(rows, ["source_ip"], window_us, keep_bucket=True)
-
-
-def _source_hits(
-    events: DataFrame,
-    peaks: DataFrame,
-    window_us: int,
-    rule_id: str,
-    minutes: int,
-    score: Column,
-    order: DataFrame | None = None,
-    scored: DataFrame | None = None,
-) -> DataFrame:
-    """Alert rows for chosen peaks.
-
-    ``order`` (source_ip, tie_file, tie_line) gives each source's first
-    failure when it is known already.  With ``scored`` (the bucketed output
-    of :func:`scored_failures`) the members are taken from it, so the large
-    side of the member join keeps its partitioning and is not shuffled.
-    """
-    if scored is not None:
-        members = window_members(peaks.select("source_ip", "window_end"), scored, ["source_ip"], window_us)
-        summary = member_summary(members, events, ["source_ip"])
-    else:
-        summary = summarize_members(peak_members(events, peaks, window_us), ["source_ip"])
-    if order is None:
-        order = failures_by_source(events).select(
-            "source_ip",
-            F.col("first_failure_seq_file").alias("tie_file"),
-            F.col("first_failure_seq_line").alias("tie_line"),
-        )
+def source_hits(events: DataFrame, peaks: DataFrame, window_us: int, rule_id: str, minutes: int, score: Column) -> DataFrame:
+    """Alert rows for chosen peaks (``source_ip, window_end, tie_file, tie_line``)."""
+    summary = member_summary(peak_members(events, peaks, window_us), events, ["source_ip"])
     username = F.col("username") if rule_id == BRUTE_FORCE else F.lit(None).cast("string")
-    return (
-        peaks.select("source_ip", "window_end").join(summary, "source_ip")
-        .join(order, "source_ip")
-        .select(
-            F.lit(rule_id).alias("rule_id"),
-            "source_ip",
-            "hostnames",
-            username.alias("username"),
-            "first_seen",
-            "last_seen",
-            "event_count",
-            "unique_users",
-            "evidence",
-            F.lit(minutes).alias("window_minutes"),
-            score.alias("score"),
-            "first_offset",
-            "last_offset",
-            F.lit(None).cast("long").alias("tie_t"),
-            "tie_file",
-            "tie_line",
-        )
+    return peaks.select("source_ip", "tie_file", "tie_line").join(summary, "source_ip").select(
+        F.lit(rule_id).alias("rule_id"),
+        "source_ip",
+        "hostnames",
+        username.alias("username"),
+        "first_seen",
+        "last_seen",
+        "event_count",
+        "unique_users",
+        "evidence",
+        F.lit(minutes).alias("window_minutes"),
+        score.alias("score"),
+        "first_offset",
+        "last_offset",
+        F.lit(None).cast("long").alias("tie_t"),
+        "tie_file",
+        "tie_line",
     )
 
 
-def _peaks_with_order(scored: DataFrame, score_cols: list[str]) -> DataFrame:
-    first_seq = F.min(F.struct(*SEQ)).alias("_first_seq")
-    peaks = peak_window(scored, ["source_ip"], score_cols, extra_aggs=[first_seq])
-    return peaks.withColumns(
-        {"tie_file": F.col("_first_seq.source_file"), "tie_line": F.col("_first_seq.line_number")}
-    ).drop("_first_seq")
-
-
 def brute_force_hits(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw SSH-BF-001 hits (before annotation)."""
     w = settings.brute_force_window_us
-    scored = scored_failures(events, w)
-    peaks = _peaks_with_order(scored, ["window_count"])
-    peaks = peaks.filter(F.col("window_count") >= settings.brute_force_threshold)
-    return _source_hits(
-        events, peaks, w, BRUTE_FORCE, settings.brute_force_window_minutes, F.col("event_count"),
-        order=peaks.select("source_ip", "tie_file", "tie_line"), scored=scored,
-    )
+    peaks = brute_force_peaks(events, w).filter(F.col("window_count") >= settings.brute_force_threshold)
+    return source_hits(events, peaks, w, BRUTE_FORCE, settings.brute_force_window_minutes, F.col("event_count"))
 
 
 def password_spray_hits(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw SSH-PS-002 hits (before annotation)."""
     w = settings.spray_window_us
-    scored = scored_failures(events, w, spray=True)
-    peaks = _peaks_with_order(scored, ["distinct_users", "window_count"])
-    peaks = peaks.filter(F.col("distinct_users") >= settings.spray_user_threshold)
-    return _source_hits(
-        events, peaks, w, PASSWORD_SPRAY, settings.spray_window_minutes, F.size("unique_users"),
-        order=peaks.select("source_ip", "tie_file", "tie_line"), scored=scored,
-    )
+    peaks = spray_peaks(events, w).filter(F.col("distinct_users") >= settings.spray_user_threshold)
+    return source_hits(events, peaks, w, PASSWORD_SPRAY, settings.spray_window_minutes, F.size("unique_users"))
 
 
 # --------------------------------------------------------------- identity rule

@@ -205,10 +205,9 @@ class AlertStore:
         peaks = peak_window(candidates, ["source_ip"], score_cols, extra_cols=["_stale"])
         gate = "window_count" if rule_id == rules.BRUTE_FORCE else "distinct_users"
         peaks = peaks.filter((F.col(gate) >= threshold) & (F.col("_stale") == 0))
-        hits = rules._source_hits(
-            events, peaks, window_us, rule_id, minutes,
+        hits = rules.source_hits(
+            events, peaks.join(self.first_failures(), "source_ip"), window_us, rule_id, minutes,
             F.col("event_count") if rule_id == rules.BRUTE_FORCE else F.size("unique_users").cast("long"),
-            order=self.first_failures(),
         )
         return hits.join(
             peaks.select(

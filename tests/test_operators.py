@@ -54,6 +54,19 @@ def test_hot_source_is_split_over_buckets_and_stays_exact(spark):
     assert "_bucket" in plan
 
 
+def test_a_burst_within_one_second_is_one_row(spark):
+    rows = [event(n, n // 5000, user=f"u{n % 3}") for n in range(20000)]
+    events = frame(spark, rows + [event(30000, 3600, user="late")])
+    assert rules.scored_instants(events, 300_000_000).count() == 5
+    assert rules.scored_instants(events, 300_000_000, spray=True).count() == 13
+    peak = rules.spray_peaks(events, 300_000_000).first()
+    assert (peak.distinct_users, peak.window_count, peak.tie_line) == (3, 20000, 0)
+    # the first instant at which all three seconds' failures are in the window
+    assert peak.window_end == rules.brute_force_peaks(events, 300_000_000).first().window_end
+    hit = rules.brute_force_hits(events).first()
+    assert hit.event_count == 20000 and len(hit.evidence) == 10 and hit.evidence[0].startswith("#0 ")
+
+
 def test_rule_plans_have_no_python_or_cartesian_steps(spark, sf001):
     plan = rules.detect_all(load_events(spark, sf001, reuse=False))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
