@@ -95,7 +95,8 @@ def mix_sources(
     counted: at most ``most_repeats`` times ``size``. ``copies`` is how often the
     mix takes the document's beginning, for users who mix whole documents, and
     ``shard`` the first shard that does so. Null and empty texts have size 0 and
-    are not taken; a null source is a source of its own; repeated rows count each.
+    are not taken; a null source is a source of its own; repeated rows count each, and rows that
+    share an id or have none are put in order by their texts.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     sized = stored(
@@ -104,6 +105,7 @@ def mix_sources(
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             order.alias("_order"),
+            F.xxhash64("text").alias("_text"),
             F.shiftrightunsigned(order, 52).cast("int").alias("_part"),
         ),
         "document-sizes",
@@ -121,7 +123,7 @@ def mix_sources(
         "source-quotas",
     )
     parts = parts.select(F.col("source").alias("_in"), F.col("_part").alias("_at"), "_before")
-    running = Window.partitionBy("source", "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("source", "_part").orderBy("_order", "doc_id", "size", "_text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         sized.withColumn("_end", F.sum("size").over(running))
         .join(parts, F.col("source").eqNullSafe(F.col("_in")) & (F.col("_part") == F.col("_at")))

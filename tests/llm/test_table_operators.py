@@ -92,6 +92,26 @@ def test_top_k_is_exact(spark):
     assert top_k(df.limit(0), F.col("vec_id") % 10 == 0, 20).count() == 0
 
 
+def test_repeated_queries_are_searched_once(spark):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-9, 9, (200, 8)).astype(float)
+    vectors[0] *= 9  # its own rows would fill the best places
+    ids = [*range(200)] + [0] * 30 + [10]
+    rows = [(i, vectors[i if n < 230 else 11].tolist()) for n, i in enumerate(ids)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 10 == 0, 20).collect()
+    best = lambda q, vector: sorted((-int(vector @ np.array(v)), i) for i, v in rows if i != q)[:20]
+    got = collections.Counter((r.query_id, r.rank, r.vec_id, r.score) for r in found)
+    searches = [(q, vectors[q]) for q in range(0, 200, 10)] + [(10, vectors[11])]
+    assert got == collections.Counter((q, n, i, -s) for q, v in searches for n, (s, i) in enumerate(best(q, v), 1))
+
+
+def test_documents_without_ids_are_mixed_alike_in_each_run(spark):
+    rows = [(None if n % 2 else n % 5, " ".join(["word"] * (n % 9) + [f"w{n}"]), "a") for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    runs = [sorted((r["size"], r.taken) for r in mix_sources(docs.repartition(n), share=0.4).collect()) for n in (1, 5, 8)]
+    assert runs[0] == runs[1] == runs[2] and 0 < sum(t for _, t in runs[0]) < sum(s for s, _ in runs[0])
+
+
 def test_bounds_drop_no_candidate():
     random = np.random.default_rng(2)
     columns = random.normal(size=(32, 3000)) * np.linspace(9, 0.1, 32)[:, None]
