@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from loginlens.plans import ingest
+import pytest
+
+from loginlens.plans import ingest, log_jobs
 from loginlens.sources.tables import read_log_files, read_log_lines
 
 # written time, its instant, its offset in minutes; years are 2028 where none is written
@@ -62,3 +64,9 @@ def test_ingestion_counts_add_up(spark, sf01):
     s = ingest.stats_of(classified).collect()[0]
     assert s.total_lines == s.parsed_events + s.skipped_lines + s.empty_lines
     assert s.parsed_events > 0 and s.skipped_lines > 0
+
+
+@pytest.mark.parametrize("job", ["filter_valid_ports"])
+def test_each_line_is_matched_once(spark, sf001, job):
+    plan = getattr(log_jobs, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sshd(?:") == 2  # the forms of the pattern for ASCII and for other lines
