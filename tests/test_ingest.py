@@ -66,7 +66,7 @@ def test_ingestion_counts_add_up(spark, sf01):
     assert s.parsed_events > 0 and s.skipped_lines > 0
 
 
-@pytest.mark.parametrize("job", ["filter_valid_ports", "classify_outcomes", "extract_auth_attempts"])
+@pytest.mark.parametrize("job", ["filter_valid_ports", "classify_outcomes", "extract_auth_attempts", "canonicalize_source_ips"])
 def test_each_line_is_matched_once(spark, sf001, job):
     plan = getattr(log_jobs, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sshd(?:") == 2  # the forms of the pattern for ASCII and for other lines
