@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.llm.textarrays import Texts, Words, find_words, mixed, span_hash, text_slices, window_hashes
+from loginlens.session import materialize
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -167,14 +169,13 @@ def _expected(scores: np.ndarray, moves: np.ndarray, rows: np.ndarray) -> tuple[
     return np.exp(both[:, 1] - total), np.exp(pair).sum(0)
 
 
-def fit_field(features: np.ndarray, rows: np.ndarray, chars: np.ndarray, poor: np.ndarray, kept_share: float = 0.98, steps: int = 150) -> LineField:
-    """Train on texts that are marked poor or good as a whole.
+def fit_field(features: np.ndarray, rows: np.ndarray, poor: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Train a field on texts that are marked poor or good as a whole.
 
     Lines of good texts are content. In poor texts, lines that good texts have as
     often are content too; a first model without moves finds them. The field is
-    then fitted to these labels by gradient ascent on their likelihood. The
-    least content share is as high as keeps ``kept_share`` of the good texts, up
-    to 0.9.
+    then fitted to these labels by gradient ascent on their likelihood. Returns its
+    ``weights`` and ``moves``.
     """
     weights, moves, target = np.zeros(features.shape[1]), np.zeros((2, 2)), poor[rows].astype(float)
     for _ in range(steps):
@@ -187,11 +188,7 @@ def fit_field(features: np.ndarray, rows: np.ndarray, chars: np.ndarray, poor: n
         chance, expected = _expected(features @ weights, moves, rows)
         weights += 4 * (features.T @ (target - chance) / len(rows) - 1e-4 * weights)
         moves += 4 * ((seen - expected) / len(rows) - 1e-4 * moves)
-    field = LineField(weights, moves, 0.0)
-    share = content_share(label_lines(field, features, rows), chars, rows, len(poor))
-    good = np.sort(share[~poor])
-    field.least_content = float(min(0.9, good[int((1 - kept_share) * len(good))])) if len(good) else 0.0
-    return field
+    return weights, moves
 
 
 def content_share(content: np.ndarray, chars: np.ndarray, rows: np.ndarray, texts: int) -> np.ndarray:
@@ -200,33 +197,66 @@ def content_share(content: np.ndarray, chars: np.ndarray, rows: np.ndarray, text
     return np.where(whole > 0, np.bincount(rows, chars * content, texts) / np.maximum(whole, 1), 1.0)
 
 
-def learn_field(docs: DataFrame, labels: DataFrame, most_each: int = 1500) -> LineField:
-    """Train on up to ``most_each`` good and as many poor texts of ``docs``, taken
-    by hash from ``labels`` (``doc_id, quality``: 1 good, 0 poor). Without texts
-    of both kinds, all lines are content."""
-    picked = None
-    for quality in (0, 1):
-        some = labels.filter(F.col("quality") == quality).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_each)
-        picked = some if picked is None else picked.union(some)
+def _bits(kinds: np.ndarray) -> np.ndarray:
+    return (kinds[:, None] >> np.arange(len(FEATURES)) & 1).astype(float)
+
+
+def _lines_of(texts: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kinds and word characters of all lines of measured texts, and their texts."""
+    kinds, chars = (pc.list_flatten(texts.column(c)).to_numpy().astype(np.int64) for c in ("kinds", "chars"))
+    return kinds, chars, np.repeat(np.arange(texts.num_rows), pc.list_value_length(texts.column("kinds")).to_numpy())
+
+
+def measured_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and, for each line with a word, its ``kinds`` (features as bits) and ``chars``."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            poor = np.array([x == 0 for x in batch.column("quality").to_pylist()], bool)
             for texts in text_slices(batch.column("text")):
                 got = measure(texts)
-                bounds = np.searchsorted(got.line_row, np.arange(texts.rows + 1))
-                bits = got.lines.astype(np.int64) @ (1 << np.arange(len(FEATURES)))
-                cut = lambda x: pa.array(np.split(x, bounds[1:-1]), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(poor[texts.first : texts.first + texts.rows]), cut(bits), cut(got.line_chars)], names=["poor", "lines", "chars"])
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").mapInArrow(lines, "poor boolean, lines array<long>, chars array<long>").toArrow()
-    poor = np.array(rows.column("poor").to_pylist(), bool)
-    if not poor.any() or poor.all():
+                bounds = pa.array(np.searchsorted(got.line_row, np.arange(texts.rows + 1)), pa.int32())
+                kinds = got.lines.astype(np.int64) @ (1 << np.arange(len(FEATURES)))
+                columns = [pa.ListArray.from_arrays(bounds, pa.array(x, kind)) for x, kind in ((kinds, pa.int16()), (got.line_chars, pa.int32()))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(texts.first, texts.rows), *columns], names=["doc_id", "kinds", "chars"])
+
+    return docs.select("doc_id", "text").mapInArrow(lines, f"doc_id {dict(docs.dtypes)['doc_id']}, kinds array<short>, chars array<int>")
+
+
+def learn_field(docs: DataFrame, labels: DataFrame, kept_share: float = 0.98, group_size: int = 3000) -> LineField:
+    """Train on all texts of ``docs`` that ``labels`` (``doc_id, quality``: 1 good, 0 poor)
+    marks as a whole. Without texts of both kinds, all lines are content.
+
+    Each task fits a field to a group of about ``group_size`` texts, and the result is
+    their mean, weighted by lines. The least content share is as high as keeps
+    ``kept_share`` of all good texts, up to 0.9, in steps of 1/10000.
+    """
+    marked = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 0).alias("poor"))
+    measured = materialize(measured_lines(docs).join(marked, "doc_id"))
+    texts, poor_texts = measured.agg(F.count("poor"), F.count_if("poor")).first()
+    if poor_texts in (0, texts):
         return LineField(np.zeros(len(FEATURES)), np.zeros((2, 2)), 0.0)
-    lines, chars = (rows.column(c).combine_chunks() for c in ("lines", "chars"))
-    row = np.repeat(np.arange(len(poor)), np.diff(lines.offsets.to_numpy()))
-    bits = lines.flatten().to_numpy()
-    return fit_field((bits[:, None] >> np.arange(len(FEATURES)) & 1).astype(float), row, chars.flatten().to_numpy(), poor)
+
+    def fit(group: pa.Table) -> pa.Table:
+        kinds, _, row = _lines_of(group)
+        poor = group.column("poor").to_numpy().astype(bool)
+        found = np.concatenate([x.ravel() for x in fit_field(_bits(kinds), row, poor)]) if len(kinds) else np.zeros(0)
+        return pa.table({"place": np.arange(len(found)), "total": found * len(kinds), "lines": np.full(len(found), len(kinds))})
+
+    grouped = measured.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(-(-texts // group_size))))
+    means = grouped.applyInArrow(fit, "place long, total double, lines long").groupBy("place").agg(F.sum("total") / F.sum("lines"))
+    found = np.array([mean for _, mean in sorted(means.collect())] or np.zeros(len(FEATURES) + 4))
+    field = LineField(found[: len(FEATURES)], found[len(FEATURES) :].reshape(2, 2), 0.0)
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, chars, row = _lines_of(batch)
+            share = content_share(label_lines(field, _bits(kinds), row), chars, row, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(10_000 * share).astype(np.int64))], names=["share"])
+
+    counts = measured.filter("not poor").mapInArrow(shares, "share long").groupBy("share").count().collect()
+    share, n = np.array(sorted(counts)).T
+    field.least_content = float(min(0.9, share[np.searchsorted(np.cumsum(n), int((1 - kept_share) * n.sum()), "right")] / 10_000))
+    return field
 
 
 def _judged(column: pa.Array, field: LineField, least_words: int, most_repeated: int) -> Iterator[tuple[Texts, list[np.ndarray]]]:

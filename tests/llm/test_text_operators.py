@@ -125,6 +125,17 @@ def test_field_finds_boilerplate_lines(spark, sf01):
     assert learn_field(docs, labels.limit(0)).least_content == 0
 
 
+def test_field_learns_from_every_labelled_text(spark):
+    order = [r.id for r in spark.range(3200).orderBy(F.xxhash64("id"), "id").collect()]
+    poor, good = order[:1600], order[1600:]
+    plain = "the words of a text that says something\nand goes on for another line."
+    # made-up boilerplate in 100 texts only, the last ones in the order of their hashes
+    texts = {i: plain for i in order} | {i: "## $$ %% ||\n" * 3 + plain for i in poor[-100:]}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in set(good))) for i in order], "doc_id long, quality int")
+    assert learn_field(docs, labels).weights[FEATURES.index("many symbols")] > 0
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
