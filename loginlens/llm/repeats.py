@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.pieces import ragged
 from loginlens.llm.storage import stored
-from loginlens.llm.textarrays import BASE_INVERSE, Texts, mixed, powers, span_hash, text_slices
+from loginlens.llm.textarrays import BASE_INVERSE, Texts, mixed, powers, release_unused, span_hash, text_slices
 
 ANCHOR = 64
 
@@ -109,6 +109,19 @@ def _spans(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return column, start, np.nonzero(edges == -1)[1]
 
 
+def aligned(stretches: pa.Array, lead: np.ndarray, width: int) -> np.ndarray:
+    """The bytes of each stretch after ``lead`` empty places, as a column of ``width``
+    symbols. No array on the way takes more than the result."""
+    bounds = np.frombuffer(stretches.buffers()[1], np.int32)[stretches.offset :][: len(stretches) + 1]
+    data = np.frombuffer(stretches.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+    place = np.arange(width, dtype=np.int32)
+    inside = (place >= lead[:, None]) & (place < (lead + np.diff(bounds))[:, None])
+    symbols = np.zeros(inside.shape, np.uint8)
+    # a byte 0 would look like a missing one; 255 never occurs in UTF-8
+    symbols[inside] = np.where(data == 0, np.uint8(255), data)
+    return np.ascontiguousarray(symbols.T)
+
+
 STRETCH = "near long, text_key long, first long, last int, anchor int, stretch binary, copies int"
 STRETCH_TYPES = pa.schema([("near", pa.int64()), ("text_key", pa.int64()), ("first", pa.int64()), ("last", pa.int32()), ("anchor", pa.int32()), ("stretch", pa.binary()), ("copies", pa.int32())])
 
@@ -201,15 +214,8 @@ def mark_repeats(length: int):
         _, group, size = np.unique(near[full], return_inverse=True, return_counts=True)
         full, group = full[size[group] > 1], group[size[group] > 1]
         if len(full):
-            bounds = np.frombuffer(stretch.buffers()[1], np.int32)[stretch.offset :][: len(stretch) + 1].astype(np.int64)
-            data = np.frombuffer(stretch.buffers()[2], np.uint8)
-            sizes, lead = np.diff(bounds)[full], length - ANCHOR - anchor[full]  # anchors stand in one column
-            symbols = np.zeros((2 * length - ANCHOR, len(full)), np.uint8)
-            text = np.repeat(np.arange(len(full)), sizes)
-            column = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes - lead, sizes)
-            # a byte 0 would look like a missing one; 255 never occurs in UTF-8
-            found_bytes = ragged(data, bounds[full], sizes)
-            symbols[column, text] = np.where(found_bytes == 0, 255, found_bytes)
+            lead = length - ANCHOR - anchor[full]  # anchors stand in one column
+            symbols = aligned(stretch.take(pa.array(full)), lead, 2 * length - ANCHOR)
             text, start, end = _spans(repeated_strings(group, symbols, length))
             begin = first[full][text] + start - lead[text]
             out.append((key[full][text], begin, begin + end - start - 1 + length))
@@ -218,6 +224,7 @@ def mark_repeats(length: int):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = single = STRETCH_TYPES.empty_table()
         for batch in batches:
+            release_unused()
             rows = pa.Table.from_batches([batch]).cast(STRETCH_TYPES)
             alone = rows.column("copies").to_numpy() == 0
             if alone.any():

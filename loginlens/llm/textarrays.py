@@ -72,9 +72,16 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((running[end] - running[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def release_unused() -> None:
+    """Give memory of earlier batches back to the system. Python workers live on from
+    task to task beside the JVM, and Arrow would keep it for them."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array, most: int = 1 << 20) -> Iterator[Texts]:
     """The texts of a column in slices of about ``most`` bytes; a longer text
     makes a slice of its own. A null counts as an empty text."""
+    release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -7,16 +7,18 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loginlens.llm.classlm import exchange, learn_classes, score_texts
 from loginlens.llm.lines import LineField, FEATURES, apply_rules, keep_good, learn_field
 from loginlens.llm.quality import learn_quality, score_quality
-from loginlens.llm.repeats import remove_repeats, without_repeats
+from loginlens.llm.repeats import STRETCH_TYPES, mark_repeats, remove_repeats, without_repeats
 from loginlens.llm.similar import similar_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,6 +85,21 @@ def test_cut_texts_keep_their_columns(docs, texts):
     assert rows[0].text == texts[0] and rows[0].node == "size" and rows[0].text_key == 7
 
 
+def test_marking_repeats_takes_little_more_than_the_texts():
+    # 8,000 made-up stretches: the same random bytes four times around each anchor
+    n, pick = 8000, np.random.default_rng(5)
+    texts = [pick.bytes(336) for _ in range(n // 4)]
+    near, none = np.repeat(np.arange(n // 4), 4), np.zeros(n, np.int32)
+    columns = [near, np.arange(n), none, none + 136, none + 136, pa.array([texts[k] for k in near], pa.binary()), none + 1]
+    rows = pa.table(columns, schema=STRETCH_TYPES)
+    tracemalloc.start()
+    found = pa.Table.from_batches(mark_repeats(200)(iter(rows.to_batches())))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(*found.to_pydict().values())) == [(k, 0, 336) for k in range(n)]
+    assert most < 8 * n * 336
+
+
 def test_similar_texts_link(docs, texts):
     got = by_id(similar_components(docs, width=4, percent=85))
     sets = {}
