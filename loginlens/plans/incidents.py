@@ -9,6 +9,7 @@ from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
 from loginlens.functions.ip import add_canonical_ip
 from loginlens.functions.sshd import words
 from loginlens.operators.events import SEQ, prepare_events
+from loginlens.operators.spread import join_spread
 from loginlens.plans import ingest, rules
 from loginlens.plans.analytics import HOUR_US
 from loginlens.plans.campaigns import connected_sources
@@ -61,7 +62,7 @@ def lines_naming(lines: DataFrame, alerts: DataFrame) -> DataFrame:
     sources = alerts.groupBy("source_ip").agg(F.array_sort(F.collect_set("rule_id")).alias("rules"))
     addresses = F.filter(F.transform(words(F.col("raw")), lambda w: F.regexp_replace(w, "^rhost=", "")), lambda w: w.rlike(ADDRESS_START))
     named = lines.select(*SEQ, "raw", F.explode(F.array_distinct(addresses)).alias("_word"))
-    found = add_canonical_ip(named, "_word", "source_ip").join(sources, "source_ip")
+    found = join_spread(add_canonical_ip(named, "_word", "source_ip"), sources, ["source_ip"], SEQ)
     return found.dropDuplicates([*SEQ, "source_ip"]).select(*SEQ, "source_ip", "raw", "rules")
 
 
