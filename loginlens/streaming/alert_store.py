@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
 from loginlens.operators.events import IDENTITY, SEQ, is_failure, with_instant
+from loginlens.operators.spread import join_spread
 from loginlens.operators.windows import (
     lookback_count,
     peak_window,
@@ -159,7 +160,7 @@ class AlertStore:
         )
 
     def _context(self, rows: DataFrame, hull: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.join(hull, keys).filter((F.col("t") >= F.col("_from")) & (F.col("t") <= F.col("_to")))
+        return join_spread(rows, hull, keys, SEQ).filter((F.col("t") >= F.col("_from")) & (F.col("t") <= F.col("_to")))
 
     def _updates(self, new: DataFrame, events: DataFrame) -> DataFrame:
         """Alert rows changed by the ``new`` events; ``events`` are all stored

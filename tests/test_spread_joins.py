@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loginlens.operators.events import SEQ
 from loginlens.operators.spread import join_spread
+from loginlens.streaming.alert_store import AlertStore
 
 
 @pytest.fixture
@@ -41,3 +42,10 @@ def test_a_busy_key_is_spread_and_no_row_is_lost(spark, shuffled_joins):
     plain = events.join(sources, "source_ip")
     assert joined.columns == plain.columns
     assert sorted(joined.collect()) == sorted(plain.collect())
+
+
+def test_the_alert_store_spreads_a_busy_source(spark, shuffled_joins):
+    events = busy_events(spark)
+    store = AlertStore(spark, "unused")
+    context = store._context(events, store._hull(events, ["source_ip"], 60_000_000), ["source_ip"])
+    assert tasks_of_busy_source(context) > 2
