@@ -47,6 +47,9 @@ from loginlens.streaming import storage
 
 DAY_US = 86_400_000_000
 
+# Among how many files a batch's events of one day are dealt, however many tasks there are.
+FILES_A_DAY = 8
+
 EVENT_SCHEMA = (
     "source_file string, line_number long, timestamp timestamp, utc_offset_minutes int, "
     "hostname string, username string, source_ip string, source_port int, status string, "
@@ -118,7 +121,8 @@ class AlertStore:
         days = [r.day for r in incoming.select("day").distinct().collect()]
         known = others.filter(F.col("day").isin(days)).select(*SEQ) if days else None
         new = incoming if known is None else incoming.join(known, SEQ, "left_anti")
-        new = new.drop("t")
+        # every later merge reads these files several times, so there should be few
+        new = new.drop("t").repartition("day", F.pmod(F.xxhash64(*SEQ), F.lit(FILES_A_DAY)))
         storage.write_batch(new, self.events_root, batch_id, partition_by=["day"])
 
         new_events = self._prepared(

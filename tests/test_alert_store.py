@@ -8,7 +8,7 @@ import uuid
 from events_factory import SCHEMA, seq_events
 from loginlens.operators.events import prepare_events
 from loginlens.plans import rules
-from loginlens.streaming.alert_store import AlertStore
+from loginlens.streaming.alert_store import FILES_A_DAY, AlertStore
 
 COLS = ["rule_id", "source_ip", "username", "first_seen", "last_seen", "event_count"]
 
@@ -56,3 +56,19 @@ def test_replayed_batches_change_nothing(spark):
     store.merge(spark.createDataFrame(rows[:10], SCHEMA), 1)   # same id: skipped
     store.merge(spark.createDataFrame(rows[:10], SCHEMA), 2)   # new id, known events
     assert _rows(store.current_alerts()) == before
+
+
+def test_files_of_a_day_do_not_grow_with_the_tasks(spark):
+    events = spark.createDataFrame(seq_events((s, {}) for s in range(300)), SCHEMA)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}  # as in micro-batches
+    before = {name: spark.conf.get(name) for name in settings}
+    store = _store(spark)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        store.merge(events, 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert store.stored_events().count() == 300
+    assert len(store.stored_events().inputFiles()) <= FILES_A_DAY
