@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loginlens.config import DEFAULT_SETTINGS, DetectionSettings
 from loginlens.operators.events import SEQ, is_failure, with_instant
 from loginlens.plans import ingest
+from loginlens.session import materialize
 from loginlens.sources.tables import EVENT_COLUMNS
 from loginlens.streaming import storage
 from loginlens.streaming.alert_store import AlertStore
@@ -112,11 +113,9 @@ def start_alert_stream(
     store = AlertStore(spark, store_root, settings)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*EVENT_COLUMNS).persist()
-        try:
-            store.merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # A micro-batch's own session keeps all shuffle partitions in every step, however
+        # few rows they hold. Read back in the caller's session, steps fit their data.
+        store.merge(materialize(batch.select(*EVENT_COLUMNS), spark), batch_id)
 
     unique = events.dropDuplicates(SEQ)
     writer = unique.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -8,6 +8,7 @@ import uuid
 from events_factory import SCHEMA, seq_events
 from loginlens.operators.events import prepare_events
 from loginlens.plans import rules
+from loginlens.streaming import streams
 from loginlens.streaming.alert_store import FILES_A_DAY, AlertStore
 
 COLS = ["rule_id", "source_ip", "username", "first_seen", "last_seen", "event_count"]
@@ -72,3 +73,20 @@ def test_files_of_a_day_do_not_grow_with_the_tasks(spark):
             spark.conf.set(name, value)
     assert store.stored_events().count() == 300
     assert len(store.stored_events().inputFiles()) <= FILES_A_DAY
+
+
+def test_micro_batches_are_merged_with_adaptive_plans(spark, monkeypatch):
+    rows, root = _scenario(), _store(spark).root
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}-incoming")
+    merge, adaptive = AlertStore.merge, []
+
+    def recorded(store, batch, batch_id):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        merge(store, batch, batch_id)
+
+    monkeypatch.setattr(AlertStore, "merge", recorded)
+    incoming = spark.readStream.schema(SCHEMA).parquet(f"{root}-incoming")
+    streams.start_alert_stream(incoming, root, f"{root}-progress", available_now=True).awaitTermination()
+    assert adaptive == ["true"]
+    want = _rows(rules.detect_all(prepare_events(spark.createDataFrame(rows, SCHEMA))))
+    assert _rows(AlertStore(spark, root).current_alerts()) == want
