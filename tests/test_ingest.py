@@ -70,3 +70,16 @@ def test_ingestion_counts_add_up(spark, sf01):
 def test_each_line_is_matched_once(spark, sf001, job):
     plan = getattr(log_jobs, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sshd(?:") == 2  # the forms of the pattern for ASCII and for other lines
+
+
+def test_only_times_of_login_attempts_are_parsed(spark, monkeypatch):
+    lines = [(line, n, line) for n, line in enumerate(FAULTS)]
+    parse, timed = ingest.add_event_time, []
+
+    def recorded(x, time_col, *args, **kwargs):
+        timed.extend(r.line for r in x.filter(f"{time_col} is not null").select("line").collect())
+        return parse(x, time_col, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "add_event_time", recorded)
+    ingest.classify_lines(spark.createDataFrame(lines, "source_file string, line_number long, raw string"))
+    assert sorted(timed) == sorted(line for line, fault in FAULTS.items() if fault.startswith("bad_"))
